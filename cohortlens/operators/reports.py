@@ -94,9 +94,10 @@ def selection_rollup(
     )
 
 
-def student_contacts(students: DataFrame, courses: DataFrame, module: str = "Foundations") -> DataFrame:
-    """Contacts of the students with an enrolment in ``module``."""
-    selected = courses.where(F.col("module_name") == module).select("user_id").distinct()
+def student_contacts(students: DataFrame, courses: DataFrame, module: str | None = "Foundations") -> DataFrame:
+    """Contacts of the students with an enrolment in ``module`` (any module if None)."""
+    chosen = courses if module is None else courses.where(F.col("module_name") == module)
+    selected = chosen.select("user_id").distinct()
     return students.join(selected, "user_id", "left_semi").select(
         "user_id", full_name().alias("student_name"), "user_email"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import attention, difficulty, prepare, probability, progress, quality, reports
+from cohortlens.operators import attention, difficulty, prepare, probability, progress, quality, rasch, reports
 from cohortlens.operators.clean import latest_submissions
 from cohortlens.sources.csv import write_csv
 from cohortlens.sources.tables import fresh_output_dir, load_table
@@ -130,6 +130,10 @@ def time_to_solve(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.time_to_solve(_attempts(spark, root))
 
 
+def task_difficulty_rasch(spark: SparkSession, root: str) -> DataFrame:
+    return rasch.task_difficulty_rasch(_attempts(spark, root))
+
+
 def approx_complexity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.approx_complexity_quantiles(_t(spark, root, "tasks"), _attempts(spark, root))
 
