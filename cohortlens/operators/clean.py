@@ -15,13 +15,15 @@ def latest_submissions(attempts: DataFrame) -> DataFrame:
     """One row per submission_id: the row with the latest received_at.
 
     Re-deliveries are exact copies and a re-judged verdict arrives later, so
-    the latest row is the current verdict. A hash aggregate on submission_id
-    (no skew: a submission has a handful of rows) takes the maximum of a
-    struct led by received_at; rows tied on received_at are copies.
+    the latest row is the current verdict. The rows are shuffled on
+    submission_id (no skew: a submission has a handful of rows) and the
+    maximum of a struct led by received_at is taken after the shuffle; rows
+    tied on received_at are copies. Most submissions have one row, so a
+    map-side partial aggregation would not shrink the shuffle and is skipped.
     """
     rest = [c for c in ATTEMPT_COLUMNS if c not in ("submission_id", "received_at")]
     latest = F.max(F.struct("received_at", *rest)).alias("latest")
-    return attempts.groupBy("submission_id").agg(latest).select(
+    return attempts.repartition("submission_id").groupBy("submission_id").agg(latest).select(
         "submission_id", *[F.col(f"latest.{c}").alias(c) for c in rest], F.col("latest.received_at").alias("received_at")
     ).select(*ATTEMPT_COLUMNS)
 

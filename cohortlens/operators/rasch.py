@@ -49,7 +49,7 @@ def _newton(grouped, current: DataFrame, key: str, param: str, sign: float) -> D
     return current.join(stats, key).select(key, (F.col(param) + bounded).alias(param))
 
 
-def fit_rasch(attempts: DataFrame, iterations: int = 30, tolerance: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+def fit_rasch(attempts: DataFrame, iterations: int = 15, tolerance: float = 1e-3) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties; returns ``(abilities, difficulties)``.
 
     ``abilities``: user_id, ability. ``difficulties``: task_id, difficulty
@@ -83,7 +83,7 @@ def fit_rasch(attempts: DataFrame, iterations: int = 30, tolerance: float = 1e-4
     return theta, b
 
 
-def task_difficulty_rasch(attempts: DataFrame, iterations: int = 30) -> DataFrame:
+def task_difficulty_rasch(attempts: DataFrame, iterations: int = 15) -> DataFrame:
     """Per task: Rasch difficulty with its standard error and raw counts.
 
     The standard error is 1 / sqrt(information) at the fitted abilities.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cohortlens.operators import attention, difficulty, progress, reports
 from cohortlens.operators.clean import latest_submissions
-from cohortlens.sources.csv import read_csv, write_csv
+from cohortlens.sources.csv import write_csv
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import fresh_output_dir, load_table
 
@@ -29,10 +30,20 @@ BASE_TABLE_EXPORTS = (
 )
 
 
-def _written(spark: SparkSession, path: str, columns: tuple[str, ...]) -> int:
-    """Rows in a written CSV folder, counted by reading it back."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return read_csv(spark, path, schema).count()
+def _publish(df: DataFrame, path: str, columns: tuple[str, ...] | None = None) -> int:
+    """Write ``df`` as a headed CSV folder and return its row count.
+
+    The rows are persisted (memory, spilling to disk) so that the write and
+    the count share one computation; a lost block is recomputed from the
+    lineage.
+    """
+    rows = df if columns is None else df.select(*columns)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(rows, path)
+        return rows.count()
+    finally:
+        rows.unpersist()
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
@@ -43,9 +54,7 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -
     """
     counts = []
     for folder, source, columns in BASE_TABLE_EXPORTS:
-        path = f"{out}/{folder}"
-        write_csv(tables[source], path, columns)
-        counts.append((folder, _written(spark, path, columns)))
+        counts.append((folder, _publish(tables[source], f"{out}/{folder}", columns)))
     return spark.createDataFrame(counts, WRITTEN)
 
 
@@ -56,13 +65,14 @@ def cohort_tables_export(spark: SparkSession, root: str, out: str | None = None)
     return export_tables(spark, tables, target)
 
 
-def curator_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def curator_reports(tables: dict[str, DataFrame], resolved_attempts: DataFrame) -> dict[str, DataFrame]:
     """The reporting run's result tables, by CSV folder name.
 
-    Attempts are resolved to one row per submission once and shared.
+    ``resolved_attempts`` holds one row per submission and is shared by the
+    reports that need attempts.
     """
     students, tasks, courses = tables["students"], tables["tasks"], tables["courses"]
-    attempts = latest_submissions(tables["attempts"])
+    attempts = resolved_attempts
     return {
         "attention_to_this_students_1": attention.struggling_students(students, tasks, attempts),
         "attention_to_this_students_2": attention.low_involvement_students(students, courses),
@@ -83,15 +93,24 @@ def curator_reports_export(spark: SparkSession, root: str, out: str | None = Non
     """
     target = (out or fresh_output_dir(spark, "curator_reports_export")).rstrip("/")
     names = ("students", "tasks", "attempts", "courses", "progress_deltas")
-    results = curator_reports({n: load_table(spark, root, n) for n in names})
-    counts = []
-    for folder, df in results.items():
-        path = f"{target}/{folder}"
-        write_csv(df, path)
-        counts.append((folder, _written(spark, path, tuple(df.columns))))
+    tables = {n: load_table(spark, root, n) for n in names}
+    resolved = _resolved_attempts(spark, tables["attempts"], target)
+    results = curator_reports(tables, resolved)
+    counts = [(folder, _publish(df, f"{target}/{folder}")) for folder, df in results.items()]
     return spark.createDataFrame(counts, WRITTEN)
 
 
+def _resolved_attempts(spark: SparkSession, attempts: DataFrame, target: str) -> DataFrame:
+    """Attempts resolved to one row per submission, written once under ``target``.
+
+    The written table cuts the lineage, and every report that needs the
+    attempts reads it instead of resolving the raw files again.
+    """
+    path = f"{target}/_resolved_attempts"
+    latest_submissions(attempts).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCHEMAS["attempts"]).parquet(path)
+
+
 def dashboard_datasets(tables: dict[str, DataFrame], resolved_attempts: DataFrame) -> dict[str, DataFrame]:
     """Every dataset behind the curator's dashboard, for all modules, courses and students.
 
@@ -135,8 +154,7 @@ def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None =
     """
     target = (out or fresh_output_dir(spark, "dashboard_datasets_refresh")).rstrip("/")
     tables = {n: load_table(spark, root, n) for n in SCHEMAS if n not in ("test_results", "track_rates")}
-    latest_submissions(tables["attempts"]).write.mode("overwrite").parquet(f"{target}/_resolved_attempts")
-    resolved = spark.read.schema(SCHEMAS["attempts"]).parquet(f"{target}/_resolved_attempts")
+    resolved = _resolved_attempts(spark, tables["attempts"], target)
     datasets = dashboard_datasets(tables, resolved)
     counts = []
     for name, df in datasets.items():
