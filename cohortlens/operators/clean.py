@@ -50,11 +50,19 @@ LATEST_ATTEMPTS_CTE = """latest AS (
 )"""
 
 
+def fits(df: DataFrame, max_rows: int = 100_000) -> bool:
+    """Whether a count proves that ``df`` has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so it is cheap on a large
+    table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` when a count proves it has at most ``max_rows`` rows.
 
     Beyond that bound the plain DataFrame is returned and the planner picks a
     shuffle join, with its skew handling, instead.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if fits(df, max_rows) else df

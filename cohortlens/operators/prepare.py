@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.clean import broadcast_if_small
+
 EARLIER_STATUS = "fail"
 
 
@@ -31,21 +33,13 @@ def expand_attempt_history(outcomes: DataFrame, earlier_status: Column | str = E
 def enrolment_grid(students: DataFrame, tasks: DataFrame) -> DataFrame:
     """Every student paired with every course of the catalogue.
 
-    The catalogue has a fixed size, so its course list is one small row. It
-    is broadcast, attached to each student row by a hash join on a constant
-    key, and exploded there: no shuffle of the students, and the output is
-    students x courses by definition.
+    The output is students x courses by definition. The course list is
+    broadcast when a count proves it small, so each student row is paired
+    with it where it lies, with no shuffle of the students; a larger list
+    falls back to the planner's cartesian product.
     """
     course_keys = tasks.select("module_name", "course_name").distinct()
-    catalogue = course_keys.groupBy().agg(
-        F.collect_list(F.struct("module_name", "course_name")).alias("courses")
-    ).withColumn("catalogue", F.lit(0))
-    return (
-        students.select("user_id", F.lit(0).alias("catalogue"))
-        .join(F.broadcast(catalogue), "catalogue")
-        .select("user_id", F.explode("courses").alias("c"))
-        .select("user_id", F.col("c.module_name").alias("module_name"), F.col("c.course_name").alias("course_name"))
-    )
+    return students.select("user_id").crossJoin(broadcast_if_small(course_keys, max_rows=10_000))
 
 
 # Reference SQL (DuckDB) over the raw tables, used to test the operators above.

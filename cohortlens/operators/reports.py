@@ -20,7 +20,7 @@ from cohortlens.functions.columns import (
     is_success,
     term_week,
 )
-from cohortlens.operators.clean import LATEST_ATTEMPTS_CTE, known_ids
+from cohortlens.operators.clean import LATEST_ATTEMPTS_CTE, broadcast_if_small, fits, known_ids
 from cohortlens.operators.difficulty import task_complexity, user_task_complexity
 
 COURSE = ["module_name", "course_name"]
@@ -28,7 +28,21 @@ ENROLMENT = ["user_id", "module_name", "course_name"]
 
 
 def _catalogue(tasks: DataFrame, *columns: str) -> DataFrame:
-    return F.broadcast(tasks.select("task_id", *columns))
+    return broadcast_if_small(tasks.select("task_id", *columns))
+
+
+def _with_untried(rows: DataFrame, tasks: DataFrame, task_cols: Sequence[str]) -> DataFrame:
+    """``rows`` plus one NULL-padded row per catalogue task with no row in ``rows``.
+
+    The tried task ids are those of ``rows``, which were inner-joined to the
+    catalogue, so they are at most the catalogue; when the catalogue is
+    proven small they are broadcast as well.
+    """
+    catalogue = tasks.select("task_id", *task_cols)
+    tried = rows.select("task_id").distinct()
+    if fits(catalogue):
+        tried = F.broadcast(tried)
+    return rows.unionByName(catalogue.join(tried, "task_id", "left_anti"), allowMissingColumns=True)
 
 
 def attempt_details(students: DataFrame, tasks: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -45,9 +59,7 @@ def attempt_details(students: DataFrame, tasks: DataFrame, attempts: DataFrame)
         "user_id", "first_name", "last_name", "user_email", "task_id", *task_cols,
         "attempt_number", clean_status().alias("attempt_status"),
     )
-    tried = detailed.select("task_id").distinct()
-    untried = tasks.select("task_id", *task_cols).join(F.broadcast(tried), "task_id", "left_anti")
-    return detailed.unionByName(untried, allowMissingColumns=True)
+    return _with_untried(detailed, tasks, task_cols)
 
 
 def student_performance(students: DataFrame, tasks: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -61,11 +73,7 @@ def student_performance(students: DataFrame, tasks: DataFrame, attempts: DataFra
     scores = user_task_complexity(attempts).join(_catalogue(tasks, *task_cols), "task_id")
     named = scores.join(students.select("user_id", full_name().alias("user_name")), "user_id")
     rows = named.select("user_name", *task_cols, "complexity_for_user", "task_id")
-    tried = rows.select("task_id").distinct()
-    untried = tasks.select("task_id", *task_cols).join(F.broadcast(tried), "task_id", "left_anti")
-    return rows.unionByName(untried, allowMissingColumns=True).select(
-        "user_name", *task_cols, "complexity_for_user"
-    )
+    return _with_untried(rows, tasks, task_cols).select("user_name", *task_cols, "complexity_for_user")
 
 
 def selection_rollup(

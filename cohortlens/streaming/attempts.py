@@ -34,7 +34,7 @@ from cohortlens.functions.columns import (
 )
 from cohortlens.operators import difficulty
 from cohortlens.operators.attention import STUCK_AFTER
-from cohortlens.operators.clean import known_ids
+from cohortlens.operators.clean import broadcast_if_small, known_ids
 from cohortlens.plans.ingest import clean_attempts, read_state, resolve_submissions
 from cohortlens.sources.schemas import ATTEMPTS
 from cohortlens.sources.versioned import commit, is_committed, latest_version, read_version
@@ -151,7 +151,7 @@ def stream_weekly_attempt_counts(spark: SparkSession, source: str, tasks: DataFr
     out = f"{work}/counts"
     offset_days = (TERM_START_MICROS % MICROS_PER_WEEK) // MICROS_PER_DAY
     feed = read_feed(spark, source, files_per_batch).dropDuplicates(["submission_id"])
-    on_tasks = feed.join(F.broadcast(tasks.select("task_id", "module_name", "course_name")), "task_id")
+    on_tasks = feed.join(broadcast_if_small(tasks.select("task_id", "module_name", "course_name")), "task_id")
     windows = on_tasks.groupBy(
         "module_name", "course_name", F.window("submitted_at", "7 days", startTime=f"{offset_days} days")
     ).agg(F.count(F.lit(1)).alias("submissions"))
