@@ -15,29 +15,20 @@ def latest_submissions(attempts: DataFrame) -> DataFrame:
     """One row per submission_id: the row with the latest received_at.
 
     Re-deliveries are exact copies and a re-judged verdict arrives later, so
-    the latest row is the current verdict. The rows are shuffled on
-    submission_id (no skew: a submission has a handful of rows) and the
-    maximum of a struct led by received_at is taken after the shuffle; rows
-    tied on received_at are copies. Most submissions have one row, so a
-    map-side partial aggregation would not shrink the shuffle and is skipped.
+    the latest row is the current verdict. The maximum of a struct led by
+    received_at is taken per submission_id; rows tied on received_at are
+    copies. The aggregation is partial on every map task before the shuffle
+    on submission_id, so a submission delivered many times is collapsed where
+    its copies lie and no reducer receives more than one row per submission
+    from each map task.
     """
     rest = [c for c in ATTEMPT_COLUMNS if c not in ("submission_id", "received_at")]
     latest = F.max(F.struct("received_at", *rest)).alias("latest")
-    return attempts.repartition("submission_id").groupBy("submission_id").agg(latest).select(
+    return attempts.groupBy("submission_id").agg(latest).select(
         "submission_id", *[F.col(f"latest.{c}").alias(c) for c in rest], F.col("latest.received_at").alias("received_at")
     ).select(*ATTEMPT_COLUMNS)
 
 
-def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Exact copies removed, with the rows hash-partitioned on ``keys``.
-
-    ``keys`` must be a subset of the columns that the later steps group or
-    window by; the partitioning then serves the de-duplication and those
-    steps, so the whole chain costs one shuffle.
-    """
-    return df.repartition(*keys).dropDuplicates()
-
-
 def known_ids(dim: DataFrame, key: str) -> DataFrame:
     """The distinct non-NULL values of ``key`` in a dimension table."""
     return dim.select(key).where(F.col(key).isNotNull()).distinct()

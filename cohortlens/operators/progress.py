@@ -1,10 +1,10 @@
 """Progress over the term: running totals, weekly trends, finishers and forecasts.
 
 Weekly tables are keyed by enrolment (user_id, module_name, course_name) and
-a week label ``Week n``. Exact repeated rows count once. Each operator
-partitions the rows by enrolment once (``distinct_by``) and then removes
-copies, aggregates and windows inside that partitioning, without another
-shuffle of the weekly rows.
+a week label ``Week n``. Exact repeated rows count once: copies are removed
+first, with a partial aggregation on every map task, so a row delivered many
+times is collapsed before any shuffle; the operator then shuffles the
+distinct rows once by enrolment for its aggregate or window.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import TERM_WEEKS, full_name, week_label, week_number
-from cohortlens.operators.clean import distinct_by
 
 ENROLMENT = ["user_id", "module_name", "course_name"]
 COURSE = ["module_name", "course_name"]
@@ -31,7 +30,7 @@ def cumulative_progress(progress_deltas: DataFrame) -> DataFrame:
     the same label share one total (the default RANGE frame). NULL gains are
     skipped; the total is NULL while all gains so far are NULL.
     """
-    rows = distinct_by(progress_deltas, *ENROLMENT)
+    rows = progress_deltas.dropDuplicates()
     w = Window.partitionBy(*ENROLMENT).orderBy("timestamp")
     return (
         rows.withColumn("progress", F.sum("progress_delta").over(w))
@@ -47,7 +46,7 @@ def weekly_panel(progress_deltas: DataFrame) -> DataFrame:
     are gathered per enrolment and looked up for each of the twelve weeks,
     so the panel needs one shuffle and no join.
     """
-    rows = distinct_by(progress_deltas, *ENROLMENT)
+    rows = progress_deltas.dropDuplicates()
     reported = rows.groupBy(*ENROLMENT).agg(
         F.collect_list(F.struct("timestamp", "progress_delta")).alias("reported")
     )
@@ -86,7 +85,7 @@ def clamp_progress_gains(progress_deltas: DataFrame) -> DataFrame:
 
 def _weekly_gains(progress_deltas: DataFrame) -> DataFrame:
     """Distinct rows with the week number and NULL gains as 0."""
-    rows = distinct_by(progress_deltas, *ENROLMENT)
+    rows = progress_deltas.dropDuplicates()
     return rows.select(*ENROLMENT, week_number().alias("week"),
                        F.coalesce("progress_delta", F.lit(0.0)).alias("gain"))
 
@@ -112,7 +111,7 @@ def progress_trend(progress_deltas: DataFrame) -> DataFrame:
 
 def mentor_contact_trend(mentor_contacts: DataFrame) -> DataFrame:
     """Per course and week 1..12: total mentor meetings and the mean per enrolment."""
-    rows = distinct_by(mentor_contacts, *ENROLMENT).select(*ENROLMENT, week_number().alias("week"), "communication_freq")
+    rows = mentor_contacts.dropDuplicates().select(*ENROLMENT, week_number().alias("week"), "communication_freq")
     sizes = rows.groupBy(*COURSE).agg(F.count_distinct("user_id").alias("enrolments"))
     weekly = rows.groupBy(*COURSE, "week").agg(F.sum("communication_freq").alias("total"))
     grid = _term_weeks(sizes, COURSE).join(weekly, [*COURSE, "week"], "left").join(sizes, COURSE)
@@ -159,10 +158,10 @@ def progress_completion_forecast(progress_deltas: DataFrame, goal: float = 1.0)
 
 def student_key_metrics(students: DataFrame, progress_deltas: DataFrame, mentor_contacts: DataFrame) -> DataFrame:
     """Per enrolment with weekly rows: progress to date and mean meetings per term week."""
-    progress = distinct_by(progress_deltas, *ENROLMENT).groupBy(*ENROLMENT).agg(
+    progress = progress_deltas.dropDuplicates().groupBy(*ENROLMENT).agg(
         F.sum("progress_delta").alias("progress")
     )
-    meetings = distinct_by(mentor_contacts, *ENROLMENT).groupBy(*ENROLMENT).agg(
+    meetings = mentor_contacts.dropDuplicates().groupBy(*ENROLMENT).agg(
         (F.sum("communication_freq") / F.lit(float(TERM_WEEKS))).alias("avg_communication_freq")
     )
     metrics = progress.join(meetings, ENROLMENT, "full")
