@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,35 @@ def _publish(df: DataFrame, path: str, columns: tuple[str, ...] | None = None) -
         rows.unpersist()
 
 
+# Outputs of one run written at the same time on a large cluster, where one
+# small job cannot keep every executor busy: up to CONCURRENT_WRITES jobs,
+# one more for every CORES_PER_WRITE cores of default parallelism.
+CONCURRENT_WRITES = 4
+CORES_PER_WRITE = 64
+
+
+def _each_at_once(write: Callable[[str, DataFrame], int], outputs: Iterable[tuple[str, DataFrame]]) -> list[tuple[str, int]]:
+    """Run ``write(name, df)`` for every output, from a few driver threads when
+    the cluster is large enough; results come in the order of ``outputs``."""
+    items = list(outputs)
+    if not items:
+        return []
+    cores = items[0][1].sparkSession.sparkContext.defaultParallelism
+    workers = max(1, min(CONCURRENT_WRITES, cores // CORES_PER_WRITE))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        counts = list(pool.map(lambda item: write(*item), items))
+    return [(name, n) for (name, _), n in zip(items, counts)]
+
+
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Write each base table's published columns as a headed CSV folder under ``out``.
 
     Rows are written as stored, without de-duplication or trimming. Returns
     one row per folder with the number of rows read back from it.
     """
-    counts = []
-    for folder, source, columns in BASE_TABLE_EXPORTS:
-        counts.append((folder, _publish(tables[source], f"{out}/{folder}", columns)))
+    columns = {folder: cols for folder, _, cols in BASE_TABLE_EXPORTS}
+    outputs = [(folder, tables[source]) for folder, source, _ in BASE_TABLE_EXPORTS]
+    counts = _each_at_once(lambda folder, df: _publish(df, f"{out}/{folder}", columns[folder]), outputs)
     return spark.createDataFrame(counts, WRITTEN)
 
 
@@ -96,7 +117,7 @@ def curator_reports_export(spark: SparkSession, root: str, out: str | None = Non
     tables = {n: load_table(spark, root, n) for n in names}
     resolved = _resolved_attempts(spark, tables["attempts"], target)
     results = curator_reports(tables, resolved)
-    counts = [(folder, _publish(df, f"{target}/{folder}")) for folder, df in results.items()]
+    counts = _each_at_once(lambda folder, df: _publish(df, f"{target}/{folder}"), results.items())
     return spark.createDataFrame(counts, WRITTEN)
 
 
@@ -156,10 +177,12 @@ def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None =
     tables = {n: load_table(spark, root, n) for n in SCHEMAS if n not in ("test_results", "track_rates")}
     resolved = _resolved_attempts(spark, tables["attempts"], target)
     datasets = dashboard_datasets(tables, resolved)
-    counts = []
-    for name, df in datasets.items():
+
+    def write(name: str, df: DataFrame) -> int:
         df.write.mode("overwrite").parquet(f"{target}/{name}")
-        counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
+        return spark.read.parquet(f"{target}/{name}").count()
+
+    counts = _each_at_once(write, datasets.items())
     return spark.createDataFrame(counts, WRITTEN).withColumnRenamed("folder", "dataset")
 
 
