@@ -103,15 +103,19 @@ def easiest_tasks(tasks: DataFrame, attempts: DataFrame, fraction=Decimal("0.05"
     )
 
 
-def extreme_tasks(tasks: DataFrame, attempts: DataFrame, fraction=Decimal("0.05")) -> DataFrame:
+def extreme_tasks(tasks: DataFrame, attempts: DataFrame, fraction=Decimal("0.05"),
+                  include_untried: bool = True) -> DataFrame:
     """Both tails of one descending ranking, labelled 'very hard' or 'very easy'.
 
     The easy tail is rank >= N x (1 - fraction), so it keeps one rank more
     than ``easiest_tasks`` and is never empty; untried tasks rank N + 1 and
-    come out as 'very easy' with NULL complexity.
+    come out as 'very easy' with NULL complexity, unless ``include_untried``
+    is False.
     """
     f = _fraction(fraction)
     ranked = _ranked(tasks, attempts, descending=True)
+    if not include_untried:
+        ranked = ranked.where(F.col("complexity").isNotNull())
     hard = _within("rank", "n_scores", f)
     easy = F.col("rank") >= F.col("n_scores") * F.lit(Decimal(1) - f)
     return (

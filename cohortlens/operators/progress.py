@@ -9,7 +9,9 @@ distinct rows once by enrolment for its aggregate or window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import TERM_WEEKS, full_name, week_label, week_number
@@ -23,15 +25,17 @@ def _term_weeks(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys).distinct().withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(TERM_WEEKS))))
 
 
-def cumulative_progress(progress_deltas: DataFrame) -> DataFrame:
-    """Running total of gains per enrolment, ordered by the week label as text.
+def cumulative_progress(progress_deltas: DataFrame, order_by: str | Column = "timestamp") -> DataFrame:
+    """Running total of gains per enrolment, ordered by ``order_by``.
 
-    Labels sort as text, so ``Week 10`` comes before ``Week 2``; rows with
-    the same label share one total (the default RANGE frame). NULL gains are
-    skipped; the total is NULL while all gains so far are NULL.
+    By default the week label orders as text, so ``Week 10`` comes before
+    ``Week 2``; pass a numeric column (``week_number()``) for terms of ten or
+    more weeks. Rows with an equal ``order_by`` share one total (the default
+    RANGE frame). NULL gains are skipped; the total is NULL while all gains
+    so far are NULL.
     """
     rows = progress_deltas.dropDuplicates()
-    w = Window.partitionBy(*ENROLMENT).orderBy("timestamp")
+    w = Window.partitionBy(*ENROLMENT).orderBy(order_by)
     return (
         rows.withColumn("progress", F.sum("progress_delta").over(w))
         .select("module_name", "course_name", "timestamp", "user_id", "progress")
@@ -90,34 +94,38 @@ def _weekly_gains(progress_deltas: DataFrame) -> DataFrame:
                        F.coalesce("progress_delta", F.lit(0.0)).alias("gain"))
 
 
-def progress_trend(progress_deltas: DataFrame) -> DataFrame:
-    """Per course and week 1..12: mean cumulative progress over the course's enrolments.
+def progress_trend(progress_deltas: DataFrame, by: Sequence[str] = COURSE) -> DataFrame:
+    """Per group of ``by`` (a course by default) and week 1..12: mean cumulative
+    progress over the group's enrolments.
 
     The mean over enrolments of cumulative sums equals the running sum of the
-    course's weekly totals divided by its number of enrolments, so only one
-    row per course and week is windowed.
+    group's weekly totals divided by its number of enrolments, so only one
+    row per group and week is windowed.
     """
+    keys = list(by)
     gains = _weekly_gains(progress_deltas)
-    sizes = gains.groupBy(*COURSE).agg(F.count_distinct("user_id").alias("enrolments"))
-    weekly = gains.groupBy(*COURSE, "week").agg(F.sum("gain").alias("gain"))
-    grid = _term_weeks(sizes, COURSE).join(weekly, [*COURSE, "week"], "left")
-    w = Window.partitionBy(*COURSE).orderBy("week")
+    sizes = gains.groupBy(*keys).agg(F.count_distinct(*ENROLMENT).alias("enrolments"))
+    weekly = gains.groupBy(*keys, "week").agg(F.sum("gain").alias("gain"))
+    grid = _term_weeks(sizes, keys).join(weekly, [*keys, "week"], "left")
+    w = Window.partitionBy(*keys).orderBy("week")
     running = grid.withColumn("total", F.sum(F.coalesce("gain", F.lit(0.0))).over(w))
-    return running.join(sizes, COURSE).select(
-        *COURSE, week_label("week").alias("timestamp"),
+    return running.join(sizes, keys).select(
+        *keys, week_label("week").alias("timestamp"),
         (F.col("total") / F.col("enrolments")).alias("avg_progress"),
     )
 
 
-def mentor_contact_trend(mentor_contacts: DataFrame) -> DataFrame:
-    """Per course and week 1..12: total mentor meetings and the mean per enrolment."""
+def mentor_contact_trend(mentor_contacts: DataFrame, by: Sequence[str] = COURSE) -> DataFrame:
+    """Per group of ``by`` (a course by default) and week 1..12: total mentor
+    meetings and the mean per enrolment."""
+    keys = list(by)
     rows = mentor_contacts.dropDuplicates().select(*ENROLMENT, week_number().alias("week"), "communication_freq")
-    sizes = rows.groupBy(*COURSE).agg(F.count_distinct("user_id").alias("enrolments"))
-    weekly = rows.groupBy(*COURSE, "week").agg(F.sum("communication_freq").alias("total"))
-    grid = _term_weeks(sizes, COURSE).join(weekly, [*COURSE, "week"], "left").join(sizes, COURSE)
+    sizes = rows.groupBy(*keys).agg(F.count_distinct(*ENROLMENT).alias("enrolments"))
+    weekly = rows.groupBy(*keys, "week").agg(F.sum("communication_freq").alias("total"))
+    grid = _term_weeks(sizes, keys).join(weekly, [*keys, "week"], "left").join(sizes, keys)
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     return grid.select(
-        *COURSE, week_label("week").alias("timestamp"),
+        *keys, week_label("week").alias("timestamp"),
         (total / F.col("enrolments")).alias("avg_communication_freq"),
         total.alias("total_contacts"),
     )
