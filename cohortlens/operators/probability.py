@@ -55,28 +55,41 @@ def track_pass_rates(test_results: DataFrame) -> DataFrame:
     ).withColumn("pass_rate", F.col("passed") / F.col("sittings"))
 
 
-def class_posterior(test_results: DataFrame, test_name: str = SQL_TEST) -> DataFrame:
-    """Per track, from raw sittings of one test: prior, likelihood, evidence, posterior.
-
-    The per-track counts are aggregated first; the shares over all
-    observations are a window over that one-row-per-track table.
+def posterior_from_rows(observations: DataFrame, class_col: str, event_col: str,
+                        by: Sequence[str] = ()) -> DataFrame:
+    """Bayes' rule over raw rows: per group of ``by`` and class, the class's
+    prior (its share of the rows), the likelihood of the event within it, the
+    evidence (the event's share of all rows) and the posterior.
+
+    Rows with a NULL class or event are left out. The per-class counts are
+    aggregated first; the shares within a group are a window over that
+    one-row-per-class table.
     """
-    per_track = _sittings(test_results, test_name).groupBy("track").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("passed").alias("passes")
+    keys = list(by)
+    rows = observations.where(F.col(class_col).isNotNull() & F.col(event_col).isNotNull())
+    per_class = rows.groupBy(*keys, class_col).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(event_col).cast("boolean")).alias("events")
     )
-    everyone = Window.partitionBy()
-    total = F.sum("n").over(everyone)
-    total_passes = F.sum("passes").over(everyone)
+    group = Window.partitionBy(*keys)
+    total = F.sum("n").over(group)
+    total_events = F.sum("events").over(group)
     prior = F.col("n") / total
-    likelihood = F.col("passes") / F.col("n")
-    evidence = total_passes / total
-    out = per_track.select("track", prior.alias("prior"), likelihood.alias("likelihood"), evidence.alias("evidence"))
+    likelihood = F.col("events") / F.col("n")
+    evidence = total_events / total
+    out = per_class.select(*keys, class_col, prior.alias("prior"), likelihood.alias("likelihood"),
+                           evidence.alias("evidence"))
     return out.withColumn(
         "posterior",
         F.when(F.col("evidence") != 0, F.col("prior") * F.col("likelihood") / F.col("evidence")),
     )
 
 
+def class_posterior(test_results: DataFrame, test_name: str = SQL_TEST) -> DataFrame:
+    """Per track, from the distinct sittings of one test: prior, likelihood of a
+    pass, evidence and posterior."""
+    return posterior_from_rows(_sittings(test_results, test_name), "track", "passed")
+
+
 def track_naive_bayes(test_results: DataFrame, tests: Sequence[str] = TESTS) -> DataFrame:
     """Learn each track's outcome pattern from labelled students and predict every
     tested student's track by naive Bayes with add-one smoothing.

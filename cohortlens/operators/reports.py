@@ -82,12 +82,14 @@ def selection_rollup(
     course_names: Sequence[str] | None = None,
     by: Sequence[str] = ("module_name",),
     means: Sequence[str] = ("progress", "involvement", "feedback"),
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """The dashboard's selection rule: filter base rows, then aggregate them.
 
-    Means are taken over the selected distinct enrolment rows (NULLs
-    skipped), never over per-course means. The filter is applied before the
-    aggregation so it reaches the scan.
+    Means (``avg_<column>``) and sums (``total_<column>``) are taken over the
+    selected distinct enrolment rows (NULLs skipped), never over per-course
+    means. The filter is applied before the aggregation so it reaches the
+    scan.
     """
     rows = courses
     if modules is not None:
@@ -98,6 +100,7 @@ def selection_rollup(
     names = {"feedback": "avg_feedback", "progress": "avg_progress", "involvement": "avg_involvement"}
     return rows.groupBy(*by).agg(
         *[F.avg(m).alias(names.get(m, f"avg_{m}")) for m in means],
+        *[F.sum(c).alias(f"total_{c}") for c in sums],
         F.count(F.lit(1)).alias("enrolments"),
     )
 
@@ -128,8 +131,10 @@ def course_quality(courses: DataFrame, by: Sequence[str] = COURSE) -> DataFrame:
     )
 
 
-def task_attempt_totals(students: DataFrame, tasks: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per catalogue course: number of tasks and of attempts by known students."""
+def task_attempt_totals(students: DataFrame, tasks: DataFrame, attempts: DataFrame,
+                        by: Sequence[str] = COURSE) -> DataFrame:
+    """Per group of ``by`` (a catalogue course by default, ``()`` for all):
+    number of tasks and of attempts by known students."""
     per_task = (
         attempts.join(known_ids(students, "user_id"), "user_id", "left_semi")
         .groupBy("task_id").agg(F.count(F.lit(1)).alias("n"))
@@ -137,7 +142,7 @@ def task_attempt_totals(students: DataFrame, tasks: DataFrame, attempts: DataFra
     return (
         tasks.select("task_id", *COURSE)
         .join(per_task, "task_id", "left")
-        .groupBy(*COURSE)
+        .groupBy(*by)
         .agg(F.count_distinct("task_id").alias("task_count"),
              F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("attempt_count"))
     )

@@ -38,3 +38,27 @@ def test_trends_group_by_module(spark):
     assert len(rows) == 12
     assert math.isclose(rows["Week 1"], 0.6 / 3) and math.isclose(rows["Week 2"], 0.9 / 3)
     assert math.isclose(rows["Week 12"], 0.9 / 3)
+
+
+def test_bayes_rule_gives_the_worked_answer(spark):
+    from cohortlens.operators import probability
+    from cohortlens.sources.schemas import TRACK_RATES
+
+    rates = spark.createDataFrame([("intake", "programming", 0.6, 0.7), ("intake", "analytics", 0.4, 0.8)], TRACK_RATES)
+    got = {r.track: (r.evidence, r.posterior) for r in probability.bayes_posterior(rates).collect()}
+    assert math.isclose(got["analytics"][0], 0.74)
+    assert math.isclose(got["analytics"][1], 16 / 37) and math.isclose(got["programming"][1], 21 / 37)
+
+
+def test_posterior_from_rows_per_group(spark):
+    from cohortlens.operators import probability
+
+    # Made-up test outcomes: 10 programming students with 7 passes, 5 analytics students with 4.
+    rows = [("a", "programming", i < 7) for i in range(10)] + [("a", "analytics", i < 4) for i in range(5)]
+    rows += [("b", "analytics", True), ("b", None, True), ("b", "analytics", None)]
+    df = spark.createDataFrame(rows, "intake string, track string, passed boolean")
+    got = {(r.intake, r.track): r for r in probability.posterior_from_rows(df, "track", "passed", by=("intake",)).collect()}
+    a = got[("a", "analytics")]
+    assert math.isclose(a.prior, 5 / 15) and math.isclose(a.likelihood, 0.8) and math.isclose(a.evidence, 11 / 15)
+    assert math.isclose(a.posterior, 4 / 11)
+    assert math.isclose(got[("b", "analytics")].posterior, 1.0) and len(got) == 3
