@@ -69,3 +69,15 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     scan = next(block for block in plan.split("\n\n") if "Scan parquet" in block and "courses" in block)
     assert "LessThan(involvement,0.65)" in scan
     assert "feedback" not in scan.split("ReadSchema")[1].splitlines()[0]
+
+
+def test_copies_collapse_before_the_shuffle(spark, data_dir):
+    """A submission delivered many times is reduced on each map task before its rows move."""
+    from cohortlens.operators.clean import latest_submissions
+
+    plan = _plan(latest_submissions(load_table(spark, str(data_dir / "sf0.001"), "attempts")))
+    tree = plan.split("\n\n")[0]
+    lines = tree.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Aggregate" in line for line in lines[exchange + 1:])
+    assert "partial_max" in plan
