@@ -40,6 +40,14 @@ def _prob(theta: str, b: str) -> F.Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.col(b) - F.col(theta)))
 
 
+def _scored(joined: DataFrame) -> DataFrame:
+    """Pairs with their success probability, gradient ``g`` and information ``h``."""
+    p = _prob("ability", "difficulty")
+    return joined.withColumn("p", p).withColumn("g", F.col("k") - F.col("n") * F.col("p")).withColumn(
+        "h", F.col("n") * F.col("p") * (F.lit(1.0) - F.col("p"))
+    )
+
+
 def _newton(grouped, current: DataFrame, key: str, param: str, sign: float) -> DataFrame:
     """One damped Newton step with the normal prior, per value of ``key``."""
     precision = 1.0 / (PRIOR_SD * PRIOR_SD)
@@ -61,24 +69,20 @@ def fit_rasch(attempts: DataFrame, iterations: int = 15, tolerance: float = 1e-3
     theta = pairs.select("user_id").distinct().withColumn("ability", F.lit(0.0))
     b = pairs.select("task_id").distinct().withColumn("difficulty", F.lit(0.0)).checkpoint()
     for _ in range(iterations):
-        scored = pairs.join(broadcast_if_small(b), "task_id").join(theta, "user_id")
-        p = _prob("ability", "difficulty")
-        scored = scored.withColumn("p", p).withColumn("g", F.col("k") - F.col("n") * F.col("p")).withColumn(
-            "h", F.col("n") * F.col("p") * (F.lit(1.0) - F.col("p"))
-        )
+        tasks_side = broadcast_if_small(b)
+        scored = _scored(pairs.join(tasks_side, "task_id").join(theta, "user_id"))
         theta = _newton(scored.groupBy("user_id"), theta, "user_id", "ability", 1.0).checkpoint()
-        scored = pairs.join(broadcast_if_small(b), "task_id").join(theta, "user_id")
-        scored = scored.withColumn("p", p).withColumn("g", F.col("k") - F.col("n") * F.col("p")).withColumn(
-            "h", F.col("n") * F.col("p") * (F.lit(1.0) - F.col("p"))
-        )
-        moved = _newton(scored.groupBy("task_id"), b, "task_id", "difficulty", -1.0)
-        mean = moved.agg(F.avg("difficulty")).first()[0] or 0.0
-        new_b = moved.withColumn("difficulty", F.col("difficulty") - F.lit(mean)).checkpoint()
-        change = new_b.join(b.withColumnRenamed("difficulty", "old"), "task_id").agg(
-            F.max(F.abs(F.col("difficulty") - F.col("old")))
-        ).first()[0]
-        b = new_b
-        if change is not None and change < tolerance:
+        scored = _scored(pairs.join(tasks_side, "task_id").join(theta, "user_id"))
+        moved = _newton(scored.groupBy("task_id"), b, "task_id", "difficulty", -1.0).checkpoint()
+        # One pass over the (small) task table: the mean to centre at, and the
+        # largest move once centred: max |moved - mean - old| over tasks.
+        step = F.col("difficulty") - F.col("old")
+        mean, top, bottom = moved.join(b.withColumnRenamed("difficulty", "old"), "task_id").agg(
+            F.avg("difficulty"), F.max(step), F.min(step)
+        ).first()
+        mean = mean or 0.0
+        b = moved.withColumn("difficulty", F.col("difficulty") - F.lit(mean))
+        if top is not None and max(top - mean, mean - bottom) < tolerance:
             break
     return theta, b
 
