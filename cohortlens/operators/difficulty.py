@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import (
     MAX_ATTEMPTS,
+    TERM_WEEKS,
     clean_status,
     course_uid,
     is_success,
     seconds_between,
+    term_week,
 )
 from cohortlens.operators.clean import LATEST_ATTEMPTS_CTE
 from cohortlens.operators.quantiles import lower_median
 
 
+# The first half of the term: weeks 1 to 6.
+HALF_TERM = TERM_WEEKS // 2
+
+
 def user_task_complexity(attempts: DataFrame, penalty: int = MAX_ATTEMPTS) -> DataFrame:
     """Per (task_id, user_id): min over rows of (attempt_number if success else penalty)."""
     score = F.when(is_success(), F.col("attempt_number")).otherwise(F.lit(penalty))
@@ -131,6 +137,35 @@ def extreme_tasks(tasks: DataFrame, attempts: DataFrame, fraction=Decimal("0.05"
     )
 
 
+def task_difficulty_drift(attempts: DataFrame, penalty: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per task: the difficulty score among users who started it in the first
+    half of the term and among those who started it in the second, and the
+    change between them.
+
+    A (user, task) pair is scored as in ``user_task_complexity`` and belongs
+    to the half (weeks 1-6 or 7-12) of its first submission; pairs started
+    outside the term are left out. A task edited or re-judged mid-term shows
+    as a large ``drift`` (second half minus first); a half without pairs has
+    a NULL score and the drift is NULL. Two aggregations, each combined
+    map-side before its shuffle.
+    """
+    score = F.when(is_success(), F.col("attempt_number")).otherwise(F.lit(penalty))
+    pairs = attempts.groupBy("task_id", "user_id").agg(
+        F.min(score).alias("score"), F.min("submitted_at").alias("first_at")
+    )
+    week = term_week("first_at")
+    half = F.when(week.between(1, HALF_TERM), F.lit(1)).when(week.between(HALF_TERM + 1, TERM_WEEKS), F.lit(2))
+    halves = pairs.select("task_id", "score", half.alias("half")).where(F.col("half").isNotNull())
+    first, second = F.col("half") == 1, F.col("half") == 2
+    per_task = halves.groupBy("task_id").agg(
+        F.count_if(first).alias("users_first_half"),
+        F.avg(F.when(first, F.col("score"))).alias("complexity_first_half"),
+        F.count_if(second).alias("users_second_half"),
+        F.avg(F.when(second, F.col("score"))).alias("complexity_second_half"),
+    )
+    return per_task.withColumn("drift", F.col("complexity_second_half") - F.col("complexity_first_half"))
+
+
 def solve_rate_by_attempt(attempts: DataFrame) -> DataFrame:
     """Per task and attempt number n: share of the task's users who first solved on n."""
     firsts = attempts.groupBy("task_id", "user_id").agg(
@@ -332,3 +367,24 @@ TIME_TO_SOLVE_SQL = "WITH " + _SOLVES_CTE + """
 SELECT task_id, count(*) AS solvers, quantile_disc(seconds, 0.5) AS median_seconds,
        avg(seconds) AS mean_seconds
 FROM solves GROUP BY task_id"""
+
+TASK_DIFFICULTY_DRIFT_SQL = "WITH " + LATEST_ATTEMPTS_CTE + """,
+pairs AS (
+    SELECT task_id, user_id,
+           min(CASE WHEN lower(trim(attempt_status)) = 'success' THEN attempt_number ELSE 10 END) AS score,
+           CAST(floor((epoch_us(min(submitted_at)) - epoch_us(TIMESTAMPTZ '2026-09-07 00:00:00+00'))
+                      / 604800000000) AS BIGINT) + 1 AS week
+    FROM latest GROUP BY task_id, user_id
+),
+halves AS (
+    SELECT task_id, score,
+           CASE WHEN week BETWEEN 1 AND 6 THEN 1 WHEN week BETWEEN 7 AND 12 THEN 2 END AS half
+    FROM pairs
+)
+SELECT task_id,
+       count(*) FILTER (WHERE half = 1) AS users_first_half,
+       avg(score) FILTER (WHERE half = 1) AS complexity_first_half,
+       count(*) FILTER (WHERE half = 2) AS users_second_half,
+       avg(score) FILTER (WHERE half = 2) AS complexity_second_half,
+       avg(score) FILTER (WHERE half = 2) - avg(score) FILTER (WHERE half = 1) AS drift
+FROM halves WHERE half IS NOT NULL GROUP BY task_id"""

@@ -130,6 +130,10 @@ def time_to_solve(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.time_to_solve(_attempts(spark, root))
 
 
+def task_difficulty_drift(spark: SparkSession, root: str) -> DataFrame:
+    return difficulty.task_difficulty_drift(_attempts(spark, root))
+
+
 def task_difficulty_rasch(spark: SparkSession, root: str) -> DataFrame:
     return rasch.task_difficulty_rasch(_attempts(spark, root))
 

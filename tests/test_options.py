@@ -62,3 +62,23 @@ def test_posterior_from_rows_per_group(spark):
     assert math.isclose(a.prior, 5 / 15) and math.isclose(a.likelihood, 0.8) and math.isclose(a.evidence, 11 / 15)
     assert math.isclose(a.posterior, 4 / 11)
     assert math.isclose(got[("b", "analytics")].posterior, 1.0) and len(got) == 3
+
+
+def test_difficulty_drift_between_term_halves(spark):
+    from datetime import timedelta
+
+    from builders import T0
+
+    from cohortlens.sources.schemas import ATTEMPTS
+
+    week8 = T0 + timedelta(weeks=7)
+    rows = [
+        (1, "U1", "TA", 1, "success", T0, T0),
+        (2, "U2", "TA", 1, "fail", T0, T0), (3, "U2", "TA", 2, "success", T0, T0),
+        (4, "U3", "TA", 1, "fail", week8, week8),
+        (5, "U4", "TB", 1, "success", week8, week8),
+        (6, "U5", "TB", 1, "fail", T0 - timedelta(days=30), T0),
+    ]
+    got = {r.task_id: tuple(r)[1:] for r in difficulty.task_difficulty_drift(spark.createDataFrame(rows, ATTEMPTS)).collect()}
+    assert got["TA"] == (2, 1.5, 1, 10.0, 8.5)
+    assert got["TB"] == (0, None, 1, 1.0, None)
