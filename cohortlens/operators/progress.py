@@ -131,6 +131,32 @@ def mentor_contact_trend(mentor_contacts: DataFrame, by: Sequence[str] = COURSE)
     )
 
 
+def mentor_meeting_effect(progress_deltas: DataFrame, mentor_contacts: DataFrame) -> DataFrame:
+    """Per course: mean weekly progress gain in weeks with a mentor meeting and
+    in weeks without one, and the difference (with minus without).
+
+    A week is an enrolment's reported progress row with a gain; it had a
+    meeting when the enrolment's mentor row for the same week has at least one
+    meeting (no row, or a NULL count, is none). Copies are removed on both
+    sides first, so the join on enrolment and week meets at most one row per
+    key on each side and no key is hot.
+    """
+    week = [*ENROLMENT, "timestamp"]
+    gains = progress_deltas.dropDuplicates().where(F.col("progress_delta").isNotNull()).select(*week, "progress_delta")
+    meetings = mentor_contacts.dropDuplicates().select(*week, "communication_freq")
+    met = F.coalesce(F.col("communication_freq"), F.lit(0)) > 0
+    weeks = gains.join(meetings, week, "left").select(*COURSE, "progress_delta", met.alias("met"))
+    with_meeting = F.avg(F.when(F.col("met"), F.col("progress_delta")))
+    without = F.avg(F.when(~F.col("met"), F.col("progress_delta")))
+    return weeks.groupBy(*COURSE).agg(
+        F.count_if("met").alias("weeks_with_meeting"),
+        with_meeting.alias("avg_gain_with_meeting"),
+        F.count_if(~F.col("met")).alias("weeks_without_meeting"),
+        without.alias("avg_gain_without_meeting"),
+        (with_meeting - without).alias("meeting_effect"),
+    )
+
+
 def course_finishers(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
     """Enrolments whose gains add up to the goal, and the first week they reached it."""
     gains = _weekly_gains(progress_deltas)
@@ -256,3 +282,20 @@ j AS (SELECT * FROM p FULL JOIN m USING (user_id, module_name, course_name))
 SELECT j.user_id, s.first_name || ' ' || s.last_name AS student_name, j.module_name, j.course_name,
        j.progress, CAST(j.avg_communication_freq AS DOUBLE) AS avg_communication_freq
 FROM j LEFT JOIN students s ON j.user_id = s.user_id"""
+
+MENTOR_MEETING_EFFECT_SQL = """
+WITH g AS (SELECT DISTINCT * FROM progress_deltas),
+m AS (SELECT DISTINCT * FROM mentor_contacts),
+w AS (
+    SELECT g.module_name, g.course_name, g.progress_delta AS gain, coalesce(m.communication_freq, 0) > 0 AS met
+    FROM g LEFT JOIN m ON g.user_id = m.user_id AND g.module_name = m.module_name
+                      AND g.course_name = m.course_name AND g.timestamp = m.timestamp
+    WHERE g.progress_delta IS NOT NULL
+)
+SELECT module_name, course_name,
+       count(*) FILTER (WHERE met) AS weeks_with_meeting,
+       avg(gain) FILTER (WHERE met) AS avg_gain_with_meeting,
+       count(*) FILTER (WHERE NOT met) AS weeks_without_meeting,
+       avg(gain) FILTER (WHERE NOT met) AS avg_gain_without_meeting,
+       avg(gain) FILTER (WHERE met) - avg(gain) FILTER (WHERE NOT met) AS meeting_effect
+FROM w GROUP BY module_name, course_name"""

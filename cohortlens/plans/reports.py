@@ -177,6 +177,10 @@ def progress_completion_forecast(spark: SparkSession, root: str) -> DataFrame:
     return progress.progress_completion_forecast(_t(spark, root, "progress_deltas"))
 
 
+def mentor_meeting_effect(spark: SparkSession, root: str) -> DataFrame:
+    return progress.mentor_meeting_effect(_t(spark, root, "progress_deltas"), _t(spark, root, "mentor_contacts"))
+
+
 def student_key_metrics(spark: SparkSession, root: str) -> DataFrame:
     return progress.student_key_metrics(
         _t(spark, root, "students"), _t(spark, root, "progress_deltas"), _t(spark, root, "mentor_contacts")

@@ -82,3 +82,19 @@ def test_difficulty_drift_between_term_halves(spark):
     got = {r.task_id: tuple(r)[1:] for r in difficulty.task_difficulty_drift(spark.createDataFrame(rows, ATTEMPTS)).collect()}
     assert got["TA"] == (2, 1.5, 1, 10.0, 8.5)
     assert got["TB"] == (0, None, 1, 1.0, None)
+
+
+def test_meeting_effect_compares_weeks_with_and_without_a_meeting(spark):
+    from cohortlens.sources.schemas import MENTOR_CONTACTS
+
+    deltas = progress_deltas(spark, [
+        ("U1", "M1", "C1", "Week 1", 0.1), ("U1", "M1", "C1", "Week 1", 0.1), ("U1", "M1", "C1", "Week 2", 0.3),
+        ("U2", "M1", "C1", "Week 1", 0.2), ("U2", "M1", "C1", "Week 2", None),
+    ])
+    meetings = spark.createDataFrame([
+        ("U1", "M1", "C1", "Week 2", 2), ("U2", "M1", "C1", "Week 1", 0), ("U2", "M1", "C1", "Week 2", 1),
+    ], MENTOR_CONTACTS)
+    (row,) = progress.mentor_meeting_effect(deltas, meetings).collect()
+    assert (row.weeks_with_meeting, row.weeks_without_meeting) == (1, 2)
+    assert math.isclose(row.avg_gain_with_meeting, 0.3) and math.isclose(row.avg_gain_without_meeting, 0.15)
+    assert math.isclose(row.meeting_effect, 0.15)
