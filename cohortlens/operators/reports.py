@@ -274,6 +274,28 @@ def requests_by_topic(communication_log: DataFrame) -> DataFrame:
     return topics.groupBy(*COURSE, "topic").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def repeated_requests(students: DataFrame, communication_log: DataFrame) -> DataFrame:
+    """Requests a student sent more than once in a course, so the curator can answer them first.
+
+    Texts are compared as topics (``request_topic``); a request counts once
+    per distinct send time, so a re-delivered copy is not a repeat. Empty
+    texts are left out. Names are joined after the aggregation, on one row
+    per repeated request.
+    """
+    topics = communication_log.select(
+        "user_id", *COURSE, request_topic().alias("topic"), "sent_at"
+    ).where(F.col("topic") != "")
+    repeated = topics.groupBy("user_id", *COURSE, "topic").agg(
+        F.count_distinct("sent_at").alias("times_sent"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    ).where(F.col("times_sent") >= 2)
+    names = students.select("user_id", full_name().alias("student_name"))
+    return repeated.join(names, "user_id", "left").select(
+        "user_id", "student_name", *COURSE, "topic", "times_sent", "first_sent_at", "last_sent_at"
+    )
+
+
 
 
 # Reference SQL (DuckDB) over the raw tables, used to test the operators above.
@@ -403,6 +425,21 @@ SELECT sz.cohort, sz.students, coalesce(en.enrolments, 0) AS enrolments, en.avg_
        coalesce(en.low_involvement, 0) AS low_involvement
 FROM sz LEFT JOIN en USING (cohort)"""
 
+REPEATED_REQUESTS_SQL = """
+WITH t AS (
+    SELECT user_id, module_name, course_name, sent_at,
+           lower(regexp_replace(regexp_replace(message, '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), '^ | $', '', 'g')) AS topic
+    FROM communication_log
+),
+r AS (
+    SELECT user_id, module_name, course_name, topic, count(DISTINCT sent_at) AS times_sent,
+           min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+    FROM t WHERE topic <> '' GROUP BY ALL HAVING count(DISTINCT sent_at) >= 2
+)
+SELECT r.user_id, s.first_name || ' ' || s.last_name AS student_name, r.module_name, r.course_name, r.topic,
+       r.times_sent, r.first_sent_at, r.last_sent_at
+FROM r LEFT JOIN students s ON r.user_id = s.user_id"""
+
 REQUESTS_BY_TOPIC_SQL = """
 WITH t AS (
     SELECT module_name, course_name,

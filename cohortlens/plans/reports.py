@@ -246,6 +246,10 @@ def cohort_progress_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_progress_summary(_t(spark, root, "students"), _t(spark, root, "courses"))
 
 
+def repeated_requests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeated_requests(_t(spark, root, "students"), _t(spark, root, "communication_log"))
+
+
 def requests_by_topic(spark: SparkSession, root: str) -> DataFrame:
     return reports.requests_by_topic(_t(spark, root, "communication_log"))
 

@@ -98,3 +98,25 @@ def test_meeting_effect_compares_weeks_with_and_without_a_meeting(spark):
     assert (row.weeks_with_meeting, row.weeks_without_meeting) == (1, 2)
     assert math.isclose(row.avg_gain_with_meeting, 0.3) and math.isclose(row.avg_gain_without_meeting, 0.15)
     assert math.isclose(row.meeting_effect, 0.15)
+
+
+def test_repeated_requests_count_distinct_send_times(spark):
+    from datetime import timedelta
+
+    from builders import T0, students
+
+    from cohortlens.operators import reports
+    from cohortlens.sources.schemas import COMMUNICATION_LOG
+
+    # Made-up request texts for the test.
+    log = spark.createDataFrame([
+        ("U1", "M1", "C1", "How do I submit?", T0),
+        ("U1", "M1", "C1", "how do  I submit? ", T0 + timedelta(days=1)),
+        ("U1", "M1", "C1", "How do I submit?", T0 + timedelta(days=1)),
+        ("U2", "M1", "C1", "Deadline?", T0), ("U2", "M1", "C1", "Deadline?", T0),
+        ("U3", None, None, "", T0), ("U3", None, None, "", T0 + timedelta(days=2)),
+    ], COMMUNICATION_LOG)
+    names = students(spark, [("U1", "Ada", "One"), ("U2", "Ben", "Two")])
+    rows = reports.repeated_requests(names, log).collect()
+    assert [(r.user_id, r.student_name, r.topic, r.times_sent) for r in rows] == [("U1", "Ada One", "how do i submit?", 2)]
+    assert rows[0].last_sent_at - rows[0].first_sent_at == timedelta(days=1)
