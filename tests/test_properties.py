@@ -165,3 +165,23 @@ def test_rasch_recovers_the_difficulties_it_was_simulated_from(spark):
     est = np.array([est[f"T{t}"] for t in range(len(truth))])
     assert abs(est.mean()) < 1e-6
     assert np.max(np.abs(est - (truth - truth.mean()))) < 0.3
+
+
+def _nulls_last(v):
+    return (v is None, v)
+
+
+@pytest.mark.parametrize("name, key", [
+    ("struggling_students", lambda r: _nulls_last(r.student_name)),
+    ("low_involvement_students", lambda r: _nulls_last(r.student_name)),
+    ("hard_tasks_by_student", lambda r: r.student),
+    ("hardest_tasks", lambda r: (r.course_uid, r.rank, r.task)),
+    ("easiest_tasks", lambda r: (r.course_uid, r.rank, r.task)),
+    ("extreme_tasks", lambda r: (r.course_uid, r.rank, r.task)),
+    ("cumulative_progress", lambda r: (r.module_name, r.course_name, r.timestamp, r.user_id)),
+])
+def test_sorted_reports_come_in_order(spark, sf, name, key, tmp_path):
+    job = getattr(jobs, name)
+    rows = job(spark, sf, str(tmp_path)) if "out" in job.__code__.co_varnames else job(spark, sf)
+    rows = rows.collect()
+    assert rows and [key(r) for r in rows] == sorted(key(r) for r in rows)
