@@ -251,6 +251,38 @@ def time_to_solve(attempts: DataFrame) -> DataFrame:
     )
 
 
+def attempt_interval_profile(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per task: how long students wait between consecutive attempts.
+
+    For each (user, task) and attempt number n >= 1, the attempt's time is the
+    first submission numbered n; a gap is the time from attempt n to attempt
+    n + 1 where both exist. Short gaps suggest guessing, long ones working the
+    problem out. Per task: the number of gaps, their mean, exact lower median
+    and approximate 90th percentile, in seconds.
+
+    Times are aggregated per attempt number before attempt n meets attempt
+    n + 1, so the join sees one row per key on each side however many
+    submissions repeat a number.
+    """
+    numbered = attempts.where(F.col("attempt_number") >= 1).groupBy("user_id", "task_id", "attempt_number").agg(
+        F.min("submitted_at").alias("at")
+    )
+    following = numbered.select(
+        "user_id", "task_id", (F.col("attempt_number") - 1).alias("attempt_number"), F.col("at").alias("next_at")
+    )
+    gaps = numbered.join(following, ["user_id", "task_id", "attempt_number"]).select(
+        "task_id", seconds_between("at", "next_at").alias("seconds")
+    )
+    summary = gaps.groupBy("task_id").agg(
+        F.avg("seconds").alias("mean_seconds"),
+        F.percentile_approx("seconds", 0.9, accuracy).alias("p90_seconds"),
+    )
+    medians = lower_median(gaps, ["task_id"], "seconds", "median_seconds")
+    return medians.join(summary, "task_id").select(
+        "task_id", F.col("n").alias("gaps"), "mean_seconds", "median_seconds", "p90_seconds"
+    )
+
+
 def approx_complexity_quantiles(tasks: DataFrame, attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per course: approximate quartiles of the tried catalogue tasks' complexity."""
     scored = tasks.select("task_id", "module_name", "course_name").join(task_complexity(attempts), "task_id")

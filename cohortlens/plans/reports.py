@@ -134,6 +134,10 @@ def task_difficulty_drift(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.task_difficulty_drift(_attempts(spark, root))
 
 
+def attempt_interval_profile(spark: SparkSession, root: str) -> DataFrame:
+    return difficulty.attempt_interval_profile(_attempts(spark, root))
+
+
 def task_difficulty_rasch(spark: SparkSession, root: str) -> DataFrame:
     return rasch.task_difficulty_rasch(_attempts(spark, root))
 

@@ -185,3 +185,27 @@ def test_sorted_reports_come_in_order(spark, sf, name, key, tmp_path):
     rows = job(spark, sf, str(tmp_path)) if "out" in job.__code__.co_varnames else job(spark, sf)
     rows = rows.collect()
     assert rows and [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_attempt_intervals_match_a_pandas_count(spark, data_dir, folder):
+    import numpy as np
+
+    root = str(data_dir / folder)
+    raw = pq.read_table(f"{root}/attempts.parquet").to_pandas()
+    latest = raw.sort_values("received_at").drop_duplicates("submission_id", keep="last")
+    latest = latest[latest.attempt_number >= 1]
+    first = latest.groupby(["user_id", "task_id", "attempt_number"]).submitted_at.min().reset_index()
+    nxt = first.assign(attempt_number=first.attempt_number - 1).rename(columns={"submitted_at": "next_at"})
+    gaps = first.merge(nxt, on=["user_id", "task_id", "attempt_number"])
+    gaps["seconds"] = (gaps.next_at - gaps.submitted_at).dt.total_seconds()
+    got = {r.task_id: r for r in jobs.attempt_interval_profile(spark, root).collect()}
+    expected = gaps.groupby("task_id").seconds
+    assert got.keys() == set(expected.groups)
+    for task, values in expected:
+        v = np.sort(values.to_numpy())
+        r = got[task]
+        assert r.gaps == len(v)
+        assert math.isclose(r.mean_seconds, v.mean(), rel_tol=1e-9, abs_tol=1e-6)
+        assert r.median_seconds == v[math.ceil(len(v) / 2) - 1]
+        assert v[max(math.ceil(0.85 * len(v)) - 1, 0)] <= r.p90_seconds <= v[min(math.ceil(0.95 * len(v)), len(v)) - 1]
