@@ -209,3 +209,26 @@ def test_attempt_intervals_match_a_pandas_count(spark, data_dir, folder):
         assert math.isclose(r.mean_seconds, v.mean(), rel_tol=1e-9, abs_tol=1e-6)
         assert r.median_seconds == v[math.ceil(len(v) / 2) - 1]
         assert v[max(math.ceil(0.85 * len(v)) - 1, 0)] <= r.p90_seconds <= v[min(math.ceil(0.95 * len(v)), len(v)) - 1]
+
+
+def test_a_hot_submission_and_a_hot_task_keep_results_whole(spark):
+    from datetime import timedelta
+
+    from cohortlens.operators import attention
+    from cohortlens.sources.schemas import ATTEMPTS
+    from builders import students
+
+    # Made-up feed: submission 1 is delivered 5000 times, then re-judged once;
+    # task TH holds most rows.
+    late = T0 + timedelta(hours=1)
+    rows = [(1, "U1", "TH", 1, "fail", T0, T0)] * 5000 + [(1, "U1", "TH", 1, "success", T0, late)]
+    rows += [(10 + i, f"U{2 + i % 50}", "TH", 1 + i // 50, "fail", T0, T0) for i in range(200)]
+    rows += [(900, "U2", "TX", 1, "success", T0, T0)]
+    att = latest_submissions(spark.createDataFrame(rows, ATTEMPTS).repartition(16))
+    assert att.count() == 1 + 200 + 1
+    assert att.where("submission_id = 1").first().attempt_status == "success"
+    known = students(spark, [(f"U{i}", "F", str(i)) for i in range(1, 52)])
+    stuck = {(r.user_id, r.task_id) for r in attention.stuck_attempts(known, att).collect()}
+    assert stuck == {(f"U{2 + k}", "TH") for k in range(50)}
+    scores = {r.task_id: r.complexity for r in difficulty.task_complexity(att).collect()}
+    assert scores == {"TH": (1 + 50 * 10) / 51, "TX": 1.0}
