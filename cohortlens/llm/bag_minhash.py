@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 5
+#: Bytes of text whose signatures are made in one step.
+SIGNED_TOGETHER = 1 << 21
 #: Documents compared with one candidate leader in one group of rows.
 COMPARED_TOGETHER = 500
 
@@ -81,7 +83,7 @@ def banded(shingle: int, bands: int, band_rows: int) -> Callable:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             out = []
-            for lo, hi in slices(offsets):
+            for lo, hi in slices(offsets, SIGNED_TOGETHER):
                 found = signatures(*bags(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], shingle), hi - lo, bands * band_rows)
                 values = found.view(np.uint64).reshape(hi - lo, bands, band_rows)
                 key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (hi - lo, bands))

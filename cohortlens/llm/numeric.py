@@ -60,7 +60,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive rows of about ``limit`` bytes; a longer row stands alone."""
     row = 0
     while row < len(offsets) - 1:
@@ -84,15 +84,15 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ends = inside[1:-1] & ~inside[2:]
     ends[cuts - 1] = inside[1:-1][cuts - 1]
     last = np.flatnonzero(ends) + 1
-    if not len(first):
-        return np.empty(0, np.uint64), first, last, np.zeros(len(offsets), np.int64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    place = np.arange(len(data), dtype=np.int64) - np.repeat(np.concatenate([[0], first]), np.diff(np.concatenate([[0], first, [len(data)]])))
-    np.cumsum(BYTE_VALUES[data] * powers(int(place.max()) + 1)[place], out=sums[1:])
-    return mix(sums[last] - sums[first]), first, last, np.searchsorted(first, offsets)
-
-
-def powers(count: int) -> np.ndarray:
-    factors = np.full(count, BASE, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = data
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    hashes = np.zeros(len(first), np.uint64)
+    live, at, left = np.arange(len(first)), first, last - first
+    while len(live):
+        unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
+        chunk = eight[at] << unused
+        hashes[live] = mix(hashes[live] * np.uint64(BASE) + chunk + left.astype(np.uint64))
+        more = left > 8
+        live, at, left = live[more], at[more] + 8, left[more] - 8
+    return hashes, first, last, np.searchsorted(first, offsets)
