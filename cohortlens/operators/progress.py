@@ -20,6 +20,14 @@ ENROLMENT = ["user_id", "module_name", "course_name"]
 COURSE = ["module_name", "course_name"]
 
 
+#: Gains are summed as whole numbers of this many to the full course, so sums don't depend on the order of rows.
+UNITS = 10**10
+
+
+def _units(gain: str | Column) -> Column:
+    return F.round((F.col(gain) if isinstance(gain, str) else gain) * UNITS).cast("bigint")
+
+
 def _term_weeks(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per distinct ``keys`` and term week 1..12 (column ``week``)."""
     return df.select(*keys).distinct().withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(TERM_WEEKS))))
@@ -159,34 +167,34 @@ def mentor_meeting_effect(progress_deltas: DataFrame, mentor_contacts: DataFrame
 
 def course_finishers(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
     """Enrolments whose gains add up to the goal, and the first week they reached it."""
-    gains = _weekly_gains(progress_deltas)
+    gains = _weekly_gains(progress_deltas).withColumn("gain", _units("gain"))
     w = Window.partitionBy(*ENROLMENT).orderBy("week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = gains.withColumn("so_far", F.sum("gain").over(w))
+    done = _units(F.lit(goal))
     per = running.groupBy(*ENROLMENT).agg(
         F.sum("gain").alias("progress"),
-        F.min(F.when(F.col("so_far") >= goal, F.col("week"))).alias("finished_week"),
+        F.min(F.when(F.col("so_far") >= done, F.col("week"))).alias("finished_week"),
     )
-    return per.where(F.col("progress") >= goal).select(
-        *ENROLMENT, "progress", F.col("finished_week").cast("bigint")
+    return per.where(F.col("progress") >= done).select(
+        *ENROLMENT, (F.col("progress") / UNITS).alias("progress"), F.col("finished_week").cast("bigint")
     )
 
 
 def progress_completion_forecast(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
     """Per enrolment: the week it will reach the goal at its pace so far."""
     per = _weekly_gains(progress_deltas).groupBy(*ENROLMENT).agg(
-        F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
-        F.sum("gain").alias("progress"),
+        (F.max("week") - F.min("week") + 1).cast("bigint").alias("weeks"),
+        F.sum(_units("gain")).alias("units"),
     )
-    rate = F.col("progress") / (F.col("last_week") - F.col("first_week") + 1)
-    per = per.withColumn("weekly_rate", rate)
+    per = per.withColumn("missing", (_units(F.lit(goal)) - F.col("units")) * F.col("weeks"))
     projected = (
-        F.when(F.col("progress") >= goal, F.col("last_week"))
-        .when(F.col("weekly_rate") > 0,
-              F.col("last_week") + F.ceil((F.lit(goal) - F.col("progress")) / F.col("weekly_rate")))
+        F.when(F.col("missing") <= 0, F.col("last_week"))
+        .when(F.col("units") > 0, F.col("last_week") + F.expr("(missing + units - 1) div units"))
     )
+    progress = F.col("units") / UNITS
     return per.select(
-        *ENROLMENT, "progress", "weekly_rate", projected.cast("bigint").alias("projected_week"),
+        *ENROLMENT, progress.alias("progress"), (progress / F.col("weeks")).alias("weekly_rate"), projected.cast("bigint").alias("projected_week"),
     ).withColumn("on_track", F.coalesce(F.col("projected_week") <= TERM_WEEKS, F.lit(False)))
 
 
@@ -253,24 +261,25 @@ FROM grid LEFT JOIN tot ON tot.module_name = grid.module_name AND tot.course_nam
                        AND tot.week = grid.w"""
 
 COURSE_FINISHERS_SQL = "WITH " + _GAINS_CTE + """,
-r AS (SELECT *, sum(gain) OVER (PARTITION BY user_id, module_name, course_name ORDER BY week) AS so_far FROM g)
-SELECT user_id, module_name, course_name, sum(gain) AS progress,
+e AS (SELECT * REPLACE (CAST(gain AS DECIMAL(18, 10)) AS gain) FROM g),
+r AS (SELECT *, sum(gain) OVER (PARTITION BY user_id, module_name, course_name ORDER BY week) AS so_far FROM e)
+SELECT user_id, module_name, course_name, CAST(sum(gain) AS DOUBLE) AS progress,
        CAST(min(week) FILTER (WHERE so_far >= 1.0) AS BIGINT) AS finished_week
 FROM r GROUP BY ALL HAVING sum(gain) >= 1.0"""
 
 PROGRESS_COMPLETION_FORECAST_SQL = "WITH " + _GAINS_CTE + """,
 per AS (
-    SELECT user_id, module_name, course_name, min(week) AS fw, max(week) AS lw, sum(gain) AS progress
+    SELECT user_id, module_name, course_name, max(week) - min(week) + 1 AS weeks, max(week) AS lw,
+           CAST(sum(CAST(round(gain * 10000000000) AS BIGINT)) AS BIGINT) AS units
     FROM g GROUP BY ALL
 ),
 f AS (
-    SELECT *, progress / (lw - fw + 1) AS weekly_rate FROM per
+    SELECT *, CASE WHEN units >= 10000000000 THEN lw
+                   WHEN units > 0 THEN lw + ((10000000000 - units) * weeks + units - 1) // units END AS projected_week
+    FROM per
 )
-SELECT user_id, module_name, course_name, progress, weekly_rate,
-       CAST(CASE WHEN progress >= 1 THEN lw WHEN weekly_rate > 0 THEN lw + ceil((1 - progress) / weekly_rate) END
-            AS BIGINT) AS projected_week,
-       coalesce(CASE WHEN progress >= 1 THEN lw WHEN weekly_rate > 0 THEN lw + ceil((1 - progress) / weekly_rate) END
-                <= 12, false) AS on_track
+SELECT user_id, module_name, course_name, units / 1e10 AS progress, units / 1e10 / weeks AS weekly_rate,
+       CAST(projected_week AS BIGINT) AS projected_week, coalesce(projected_week <= 12, false) AS on_track
 FROM f"""
 
 STUDENT_KEY_METRICS_SQL = """

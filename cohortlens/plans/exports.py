@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,51 +30,28 @@ BASE_TABLE_EXPORTS = (
 )
 
 
-def _publish(df: DataFrame, path: str, columns: tuple[str, ...] | None = None) -> int:
-    """Write ``df`` as a headed CSV folder and return its row count.
-
-    The rows are persisted (memory, spilling to disk) so that the write and
-    the count share one computation; a lost block is recomputed from the
-    lineage.
-    """
-    rows = df if columns is None else df.select(*columns)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv(rows, path)
-        return rows.count()
-    finally:
-        rows.unpersist()
-
-
-# Outputs of one run written at the same time on a large cluster, where one
-# small job cannot keep every executor busy: up to CONCURRENT_WRITES jobs,
-# one more for every CORES_PER_WRITE cores of default parallelism.
-CONCURRENT_WRITES = 4
-CORES_PER_WRITE = 64
+#: Outputs of one run that are written at the same time, so that small ones share the executors.
+CONCURRENT_WRITES = 2
 
 
-def _each_at_once(write: Callable[[str, DataFrame], int], outputs: Iterable[tuple[str, DataFrame]]) -> list[tuple[str, int]]:
-    """Run ``write(name, df)`` for every output, from a few driver threads when
-    the cluster is large enough; results come in the order of ``outputs``."""
+def _each_at_once(write: Callable[[str, DataFrame], int], outputs: Iterable[tuple[str, DataFrame]], writers: int) -> list[tuple[str, int]]:
+    """Run ``write(name, df)`` for every output from ``writers`` driver threads;
+    results come in the order of ``outputs``."""
     items = list(outputs)
-    if not items:
-        return []
-    cores = items[0][1].sparkSession.sparkContext.defaultParallelism
-    workers = max(1, min(CONCURRENT_WRITES, cores // CORES_PER_WRITE))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=writers) as pool:
         counts = list(pool.map(lambda item: write(*item), items))
     return [(name, n) for (name, _), n in zip(items, counts)]
 
 
-def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, writers: int = CONCURRENT_WRITES) -> DataFrame:
     """Write each base table's published columns as a headed CSV folder under ``out``.
 
     Rows are written as stored, without de-duplication or trimming. Returns
-    one row per folder with the number of rows read back from it.
+    one row per folder with the number of rows in it.
     """
     columns = {folder: cols for folder, _, cols in BASE_TABLE_EXPORTS}
     outputs = [(folder, tables[source]) for folder, source, _ in BASE_TABLE_EXPORTS]
-    counts = _each_at_once(lambda folder, df: _publish(df, f"{out}/{folder}", columns[folder]), outputs)
+    counts = _each_at_once(lambda folder, df: write_csv(df, f"{out}/{folder}", columns[folder]), outputs, writers)
     return spark.createDataFrame(counts, WRITTEN)
 
 
@@ -105,7 +81,7 @@ def curator_reports(tables: dict[str, DataFrame], resolved_attempts: DataFrame)
     }
 
 
-def curator_reports_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def curator_reports_export(spark: SparkSession, root: str, out: str | None = None, writers: int = CONCURRENT_WRITES) -> DataFrame:
     """Compute the curator's reports from the raw tables and write each as a CSV folder.
 
     ``root`` holds the raw tables; ``out`` receives one folder per report.
@@ -115,20 +91,20 @@ def curator_reports_export(spark: SparkSession, root: str, out: str | None = Non
     target = (out or fresh_output_dir(spark, "curator_reports_export")).rstrip("/")
     names = ("students", "tasks", "attempts", "courses", "progress_deltas")
     tables = {n: load_table(spark, root, n) for n in names}
-    resolved = _resolved_attempts(spark, tables["attempts"], target)
+    resolved = _resolved_attempts(spark, tables["attempts"])
     results = curator_reports(tables, resolved)
-    counts = _each_at_once(lambda folder, df: _publish(df, f"{target}/{folder}"), results.items())
+    counts = _each_at_once(lambda folder, df: write_csv(df, f"{target}/{folder}"), results.items(), writers)
     return spark.createDataFrame(counts, WRITTEN)
 
 
-def _resolved_attempts(spark: SparkSession, attempts: DataFrame, target: str) -> DataFrame:
-    """Attempts resolved to one row per submission, written once under ``target``.
+def _resolved_attempts(spark: SparkSession, attempts: DataFrame) -> DataFrame:
+    """Attempts resolved to one row per submission, written once to a work folder.
 
     The written table cuts the lineage, and every report that needs the
     attempts reads it instead of resolving the raw files again.
     """
-    path = f"{target}/_resolved_attempts"
-    latest_submissions(attempts).write.mode("overwrite").parquet(path)
+    path = fresh_output_dir(spark, "resolved_attempts")
+    latest_submissions(attempts).write.parquet(path)
     return spark.read.schema(SCHEMAS["attempts"]).parquet(path)
 
 
@@ -166,7 +142,7 @@ def dashboard_datasets(tables: dict[str, DataFrame], resolved_attempts: DataFram
     return {name: make() for name, make in datasets.items()}
 
 
-def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None = None, writers: int = CONCURRENT_WRITES) -> DataFrame:
     """Daily refresh: write every dashboard dataset as a Parquet table under ``out``.
 
     The resolved attempts are written once to the shared folder first, which
@@ -175,14 +151,14 @@ def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None =
     """
     target = (out or fresh_output_dir(spark, "dashboard_datasets_refresh")).rstrip("/")
     tables = {n: load_table(spark, root, n) for n in SCHEMAS if n not in ("test_results", "track_rates")}
-    resolved = _resolved_attempts(spark, tables["attempts"], target)
+    resolved = _resolved_attempts(spark, tables["attempts"])
     datasets = dashboard_datasets(tables, resolved)
 
     def write(name: str, df: DataFrame) -> int:
         df.write.mode("overwrite").parquet(f"{target}/{name}")
         return spark.read.parquet(f"{target}/{name}").count()
 
-    counts = _each_at_once(write, datasets.items())
+    counts = _each_at_once(write, datasets.items(), writers)
     return spark.createDataFrame(counts, WRITTEN).withColumnRenamed("folder", "dataset")
 
 

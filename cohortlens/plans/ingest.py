@@ -7,21 +7,26 @@ winner is valid when its status, trimmed and lower-cased, is success, fail or
 error and its attempt number is at least 1 (numbers above the limit of 10
 stay valid). Invalid winners go to a quarantine part with a reason.
 
-Both parts are one committed version of a table (``sources.versioned``):
-the rows carry a ``part`` column, ``clean`` or ``quarantine``. Keeping the
-quarantined winners lets a later, re-judged row of the same submission
-replace them.
+Both parts lie in one versioned table (``sources.versioned``): the rows carry
+a ``part`` column, ``clean`` or ``quarantine``. Keeping the quarantined winners
+lets a later, re-judged row of the same submission replace them.
+
+A merge writes only the winners among its new rows, as a part added to the
+table; readers resolve the parts. After ``PARTS_BEFORE_COMPACTION`` parts the
+resolved table is written whole, so that reading stays cheap.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import clean_status, is_valid_status
 from cohortlens.sources.schemas import ATTEMPTS
-from cohortlens.sources.versioned import commit, read_version
+from cohortlens.sources.versioned import commit, history, read_parts
 
 ATTEMPT_COLUMNS = [f.name for f in ATTEMPTS.fields]
 STATE_SCHEMA = T.StructType(
@@ -29,6 +34,8 @@ STATE_SCHEMA = T.StructType(
     + [T.StructField("reason", T.StringType(), True), T.StructField("part", T.StringType(), True)]
 )
 CLEAN, QUARANTINE = "clean", "quarantine"
+#: Parts that merges may add before the table is written whole again.
+PARTS_BEFORE_COMPACTION = 16
 
 
 def read_raw_attempts(spark: SparkSession, source: str) -> DataFrame:
@@ -64,20 +71,43 @@ def _judged(winners: DataFrame) -> DataFrame:
     )
 
 
-def resolve_submissions(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """The table state after applying ``rows`` to ``current`` (all winners, judged).
+def resolve_submissions(rows: DataFrame) -> DataFrame:
+    """The winners among ``rows``, judged: one row per submission."""
+    return _judged(_winners(rows.select(*ATTEMPT_COLUMNS, F.lit(0).alias("keep"))))
+
+
+def read_state(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """All winners of the table, judged.
 
-    ``current`` is an earlier state; its rows win ties on received_at, so an
-    older or equally old incoming row changes nothing.
+    Where merges have added parts, the latest received row of a submission
+    wins; on a tie the earlier commit's does, so an older or equally old
+    incoming row changes nothing.
     """
-    incoming = rows.select(*ATTEMPT_COLUMNS, F.lit(0).alias("keep"))
-    if current is not None:
-        incoming = incoming.unionByName(current.select(*ATTEMPT_COLUMNS, F.lit(1).alias("keep")))
-    return _judged(_winners(incoming))
+    parts = read_parts(spark, table, STATE_SCHEMA, version)
+    if not parts:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    if len(parts) == 1:
+        return parts[0][1]
+    aged = [part.select(*ATTEMPT_COLUMNS, F.lit(-number).alias("keep")) for number, part in parts]
+    return _judged(_winners(reduce(DataFrame.unionByName, aged)))
 
 
-def read_state(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    return read_version(spark, table, STATE_SCHEMA, version)
+def add_attempts(table: str, rows: DataFrame, writer: str | None = None, batch: int | None = None) -> None:
+    """Add the winners among ``rows`` to the table, and write it whole when many parts have gathered."""
+    spark = rows.sparkSession
+    commit(resolve_submissions(rows), table, whole=False, writer=writer, batch=batch, partition_by=("part",))
+    parts = 0
+    for row in reversed(history(spark, table)):
+        if row.whole:
+            break
+        parts += 1
+    if parts > PARTS_BEFORE_COMPACTION:
+        compact_attempts(spark, table)
+
+
+def compact_attempts(spark: SparkSession, table: str) -> None:
+    """Write the resolved table as one whole commit; readers see the same rows."""
+    commit(read_state(spark, table), table, partition_by=("part",))
 
 
 def clean_attempts(state: DataFrame) -> DataFrame:
@@ -100,7 +130,7 @@ def ingest_attempts(spark: SparkSession, source: str, table: str) -> DataFrame:
     Rerunning over the same files commits an identical version.
     """
     state = resolve_submissions(read_raw_attempts(spark, source))
-    version = commit(spark, state, table, partition_by=("part",))
+    version = commit(state, table, partition_by=("part",))
     return clean_attempts(read_state(spark, table, version))
 
 
@@ -109,11 +139,11 @@ def merge_attempts(spark: SparkSession, table: str, increment: DataFrame) -> Dat
 
     A new submission is inserted; an existing one is replaced only by a row
     received later. Applying the same increment again yields the same rows.
-    Returns the clean rows of the new version.
+    The write costs as much as the increment, whatever the table's size.
+    Returns the clean rows of the table.
     """
-    state = resolve_submissions(increment, read_state(spark, table))
-    version = commit(spark, state, table, partition_by=("part",))
-    return clean_attempts(read_state(spark, table, version))
+    add_attempts(table, increment)
+    return read_clean_attempts(spark, table)
 
 
 # Reference SQL (DuckDB): the clean table after an ingest of every raw row.

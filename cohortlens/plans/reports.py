@@ -26,9 +26,11 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, df: DataFrame, job: str, folder: str, out: str | None) -> DataFrame:
+    """Compute ``df`` once, publish it, and return the computed rows in their order."""
     target = out or fresh_output_dir(spark, job)
-    write_csv(df, f"{target.rstrip('/')}/{folder}")
-    return df
+    computed = df.checkpoint()
+    write_csv(computed, f"{target.rstrip('/')}/{folder}")
+    return computed
 
 
 # Students who need attention.

@@ -1,71 +1,76 @@
-"""Tables replaced as one commit: numbered version folders and a version log.
-
-A table lives in a folder holding ``v=<n>`` data folders and a ``_versions``
-log. A new version is written in full, then its number is appended to the
-log; only logged versions are visible, so a job that dies half-way leaves
-the current version as it was. Readers take the highest logged number.
-Writing a version that is already logged is skipped, which makes a replayed
-write (a restarted stream batch, a rerun) a no-op.
+"""Tables that grow and change by commits: data folders and a version log.
+
+A commit writes its rows to a folder of its own and then appends one line to
+the ``_versions`` log. Only logged folders are visible, so a job that dies
+half-way leaves the table as it was. A commit either holds the whole table or
+adds a part to the earlier ones. Each line also names its writer and the
+writer's batch: a batch committed before is skipped when a restarted stream
+replays it, whoever else wrote to the table in between.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 LOG = "_versions"
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
-
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType(), False),
+    T.StructField("folder", T.StringType(), False),
+    T.StructField("whole", T.BooleanType(), False),
+    T.StructField("writer", T.StringType(), True),
+    T.StructField("batch", T.LongType(), True),
+])
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
 
-
-def _log(spark: SparkSession, root: str) -> DataFrame | None:
+def history(spark: SparkSession, root: str) -> list[Row]:
+    """The table's commits, oldest first; one small row each."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{LOG}")
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{LOG}")
     except AnalysisException:
-        return None
-
+        return []
+    return sorted(log.collect(), key=lambda r: r.version)
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The highest committed version, optionally only among those below ``below``."""
-    log = _log(spark, root)
-    if log is None:
-        return None
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
 
+def commit(df: DataFrame, root: str, whole: bool = True, writer: str | None = None, batch: int | None = None,
+           partition_by: tuple[str, ...] = ()) -> int:
+    """Commit ``df`` as the next version of the table at ``root`` and return its number.
+
+    With ``whole`` it replaces the table, else it adds a part. A ``batch`` that
+    ``writer`` has committed before is not written again.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    earlier = history(spark, root)
+    if writer is not None:
+        for row in earlier:
+            if (row.writer, row.batch) == (writer, batch):
+                return row.version
+    version = earlier[-1].version + 1 if earlier else 1
+    folder = f"data-{version:012d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{root}/{folder}")
+    line = spark.createDataFrame([(version, folder, whole, writer, batch)], LOG_SCHEMA)
+    line.coalesce(1).write.mode("append").parquet(f"{root}/{LOG}")
+    return version
 
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    log = _log(spark, root)
-    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
 
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> list[tuple[int, DataFrame]]:
+    """The commits that make up a version (the current one by default), newest first.
 
-def commit(spark: SparkSession, df: DataFrame, root: str, version: int | None = None,
-           partition_by: tuple[str, ...] = ()) -> int:
-    """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    if version is None:
-        version = (latest_version(spark, root) or 0) + 1
-    if is_committed(spark, root, version):
-        return version
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(root, version))
-    spark.createDataFrame([(version,)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root.rstrip('/')}/{LOG}"
-    )
-    return version
+    The last is the latest whole table; those before it were added since.
+    """
+    parts = []
+    for row in reversed(history(spark, root)):
+        if version is None or row.version <= version:
+            parts.append((row.version, spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{row.folder}")))
+            if row.whole:
+                break
+    return parts
 
 
 def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-    """Rows of a committed version (the current one by default); empty if none."""
-    if version is None:
-        version = latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    """Rows of a table that is committed whole each time; empty if there is no commit."""
+    parts = read_parts(spark, root, schema, version)
+    return parts[0][1] if parts else spark.createDataFrame([], schema)

@@ -6,12 +6,12 @@ left off.
 
 Per-submission resolution is not monotonic (a re-judged verdict replaces an
 earlier one), so it cannot be a streaming aggregation with append output.
-Each micro-batch is therefore merged into the versioned attempts state
-(``plans.ingest``) as version ``batch id + 1``, based on the latest version
-below it. A replayed batch finds its version already committed and does
-nothing, so restarts neither lose nor double rows. Tables derived from the
-state (the stuck list, task scores) are recomputed from it and committed
-with the same version number.
+Each micro-batch therefore adds its winning rows to the versioned attempts
+table (``plans.ingest``), at a cost that follows the batch. The commit names the
+stream's checkpoint and the batch: a replayed batch does nothing, and no other
+writer's commit can stand in for it, so restarts neither lose nor double rows.
+Tables derived from the attempts (the stuck list, task scores) are recomputed
+from them after each batch.
 
 The event-time weekly counts need no replacement of verdicts and are a
 plain streaming aggregation with de-duplication state.
@@ -19,6 +19,7 @@ plain streaming aggregation with de-duplication state.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,22 @@ from cohortlens.functions.columns import (
 from cohortlens.operators import difficulty
 from cohortlens.operators.attention import STUCK_AFTER
 from cohortlens.operators.clean import broadcast_if_small, known_ids
-from cohortlens.plans.ingest import clean_attempts, read_state, resolve_submissions
+from cohortlens.plans.ingest import add_attempts, clean_attempts, read_state
 from cohortlens.sources.schemas import ATTEMPTS
-from cohortlens.sources.versioned import commit, is_committed, latest_version, read_version
+from cohortlens.sources.versioned import commit, read_version
 
 
-def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The submission feed as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(ATTEMPTS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The submission feed as a stream, oldest files first; a batch takes all new files unless told otherwise."""
+    reader = spark.readStream.schema(ATTEMPTS).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark gave the stream when it made its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool = True) -> None:
@@ -64,7 +68,7 @@ def maintain_attempts(
     state_table: str,
     checkpoint: str,
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> None:
     """Keep the attempts state (and tables derived from it) current with the feed.
@@ -76,20 +80,16 @@ def maintain_attempts(
     derived = derived or {}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if not is_committed(spark, state_table, version):
-            base = latest_version(spark, state_table, below=version)
-            current = read_state(spark, state_table, base) if base is not None else None
-            commit(spark, resolve_submissions(batch, current), state_table, version, partition_by=("part",))
-        state = read_state(spark, state_table, version)
+        writer = stream_id(spark, checkpoint)
+        add_attempts(state_table, batch, writer, batch_id)
         for folder, derive in derived.items():
-            commit(spark, derive(state), folder, version)
+            commit(derive(read_state(spark, state_table)), folder, writer=writer, batch=batch_id)
 
     _run(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def stream_ingest_attempts(spark: SparkSession, source: str, state_table: str, checkpoint: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Streaming ingest into the clean attempts table; returns the current clean rows."""
     maintain_attempts(spark, source, state_table, checkpoint, files_per_batch=files_per_batch)
     return clean_attempts(read_state(spark, state_table))
@@ -139,7 +139,7 @@ WEEKLY_SCHEMA = T.StructType([
 
 
 def stream_weekly_attempt_counts(spark: SparkSession, source: str, tasks: DataFrame, work: str,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Event-time weekly submission counts per course, late rows included.
 
     Each submission counts once (streaming de-duplication on submission_id,
@@ -159,7 +159,8 @@ def stream_weekly_attempt_counts(spark: SparkSession, source: str, tasks: DataFr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select("module_name", "course_name", week.cast("bigint").alias("week"), "submissions")
-        commit(spark, counts.where(F.col("week").between(1, TERM_WEEKS)), out, batch_id + 1)
+        writer = stream_id(spark, f"{work}/checkpoint")
+        commit(counts.where(F.col("week").between(1, TERM_WEEKS)), out, writer=writer, batch=batch_id)
 
     _run(windows.writeStream.outputMode("complete").foreachBatch(apply), f"{work}/checkpoint")
     return read_version(spark, out, WEEKLY_SCHEMA)

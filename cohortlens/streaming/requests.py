@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.columns import full_name
@@ -11,7 +12,7 @@ INBOX_COLUMNS = ["user_id", "student_name", "module_name", "course_name", "messa
 
 
 def stream_curator_requests(spark: SparkSession, source: str, students: DataFrame, inbox: str,
-                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                            checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each distinct request, with the sender's name, to the inbox table.
 
     A request sent twice (equal in every column) is delivered once: streaming
@@ -19,12 +20,10 @@ def stream_curator_requests(spark: SparkSession, source: str, students: DataFram
     join with students. The Parquet file sink and the checkpoint together
     make delivery exactly once across restarts. Returns the inbox.
     """
-    feed = (
-        spark.readStream.schema(COMMUNICATION_LOG)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-        .dropDuplicates()
-    )
+    reader = spark.readStream.schema(COMMUNICATION_LOG)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(source).dropDuplicates()
     names = students.select("user_id", full_name().alias("student_name"))
     delivered = feed.join(names, "user_id", "left").select(*INBOX_COLUMNS)
     query = (
@@ -36,7 +35,10 @@ def stream_curator_requests(spark: SparkSession, source: str, students: DataFram
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(inbox).select(*INBOX_COLUMNS)
+    try:
+        return spark.read.schema(delivered.schema).parquet(inbox)
+    except AnalysisException:  # nothing has ever arrived
+        return spark.createDataFrame([], delivered.schema)
 
 
 # Reference SQL (DuckDB) of the inbox once the feed is drained.
