@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import corpus
+from cohortlens.llm.tables import corpus, written
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -213,9 +213,21 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent words of all texts, ties in order of the alphabet."""
+    """The most frequent words of all texts, at most ``limit``.
+
+    Words are grouped by the size of their count, in steps of about one
+    percent, and whole groups are taken from the top. So the driver gets the
+    chosen words alone, however many tasks hold the counts.
+    """
     counts = docs.select("text").mapInArrow(word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counts = written(counts.withColumn("group", F.floor(F.log2("n") * 64).cast("int")), "word-counts")
+    least, total = None, 0
+    for row in sorted(counts.groupBy("group").count().collect(), reverse=True):
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["group"]
+    return [] if least is None else [r.word for r in counts.where(F.col("group") >= least).select("word").collect()]
 
 
 def coder(definition: Any, lexicon: Any) -> Callable:
