@@ -29,6 +29,8 @@ BAND_ROWS = 5
 SIGNED_TOGETHER = 1 << 21
 #: Documents compared with one candidate leader in one group of rows.
 COMPARED_TOGETHER = 500
+#: Leaders that a bucket of several classes gets next; four times as many each time after.
+FURTHER_LEADERS = 16
 
 
 def bags(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,16 +84,21 @@ def banded(shingle: int, bands: int, band_rows: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            out = []
+            out, sizes, sketches = [], [], []
             for lo, hi in slices(offsets, SIGNED_TOGETHER):
-                found = signatures(*bags(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], shingle), hi - lo, bands * band_rows)
+                row, gram, count = bags(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], shingle)
+                sizes += np.bincount(row, count, hi - lo).astype(int).tolist()
+                found = signatures(row, gram, count, hi - lo, bands * band_rows)
                 values = found.view(np.uint64).reshape(hi - lo, bands, band_rows)
+                sketches += list((mix(found.view(np.uint64)) & np.uint64(0x7F)).astype(np.int8))
                 key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (hi - lo, bands))
                 for i in range(band_rows):
                     key = mix(key * np.uint64(BASE) + values[:, :, i])
                 out += [None if empty else k for k, empty in zip(key.view(np.int64), np.isinf(found[:, 0]), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_key"), batch.column("digest"), pa.array(out, pa.list_(pa.int64()))], ["doc_key", "digest", "buckets"]
+                [batch.column("doc_key"), batch.column("digest"), pa.array(sizes, pa.int64())]
+                + [pa.array(sketches, pa.list_(pa.int8())), pa.array(out, pa.list_(pa.int64()))],
+                ["doc_key", "digest", "shingles", "sketch", "buckets"],
             )
 
     return sign
@@ -113,8 +120,8 @@ def comparer(shingle: int, similarity: float) -> Callable:
                     if keys[lo + r] == leaders[lo + r]:
                         leader, bag = leaders[lo + r], own
                     elif leader == leaders[lo + r]:
-                        _, a, b = np.intersect1d(own[0], bag[0], assume_unique=True, return_indices=True)
-                        common = np.minimum(own[1][a], bag[1][b]).sum()
+                        place = np.minimum(np.searchsorted(bag[0], own[0]), len(bag[0]) - 1)
+                        common = np.minimum(own[1], bag[1][place])[bag[0][place] == own[0]].sum()
                         if common >= similarity * (own[1].sum() + bag[1].sum() - common):
                             linked.append((keys[lo + r], leader))
             a, b = zip(*linked, strict=True) if linked else ((), ())
@@ -123,19 +130,74 @@ def comparer(shingle: int, similarity: float) -> Callable:
     return compare
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Each document with the leaders of its buckets (doc_key, leader).
+def compared(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """The links (a, b) among ``pairs`` (doc_key, leader), found by comparing whole bags."""
+    parts = pairs.groupBy("leader").agg(F.floor(F.count("*") / COMPARED_TOGETHER).cast("int").alias("parts"))
+    members = pairs.join(parts, "leader").select("doc_key", "leader", F.pmod(F.xxhash64("doc_key"), F.col("parts") + 1).cast("int").alias("part"))
+    heads = parts.select(F.col("leader").alias("doc_key"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
+    return (
+        members.union(heads)
+        .join(texts, "doc_key")
+        .repartition("leader", "part")
+        .sortWithinPartitions("leader", "part", F.col("doc_key") != F.col("leader"))
+        .mapInArrow(comparer(shingle, similarity), "a long, b long")
+    )
+
 
-    A bucket's leader is the member that shares buckets with the most
-    documents: among edited copies, the text that the others were made from.
-    Pairs grow with the documents, not with the square of a bucket.
+def alike(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose signatures agree in about ``similarity`` of their components, or in more.
+
+    Four standard deviations are allowed, so that a pair at the very threshold
+    is passed over less often than it shares no bucket at all.
+    """
+    size = BANDS * BAND_ROWS
+    least = size * similarity - 4 * (size * similarity * (1 - similarity)) ** 0.5
+    own = signed.select("doc_key", "sketch")
+    other = signed.select(F.col("doc_key").alias("leader"), F.col("sketch").alias("leader_sketch"))
+    agreeing = F.expr("aggregate(zip_with(sketch, leader_sketch, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
+    return pairs.join(own, "doc_key").join(other, "leader").where(agreeing >= least).select("doc_key", "leader")
+
+
+def linked_classes(signed: DataFrame, texts: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """node and label of every document linked to another one that it shares a bucket with.
+
+    First each bucket is compared with one leader, the member that shares
+    buckets with the most documents: among edited copies, the text that the
+    others were made from. That settles most buckets. Where members are still in
+    different classes, more leaders follow from outside the bucket's largest
+    class, each compared with the members of other classes, until every two
+    members are in one class or have been compared.
     """
-    rows = signed.select("doc_key", F.explode("buckets").alias("bucket"))
+    rows = signed.select("doc_key", "shingles", F.explode("buckets").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(rows.join(sizes, "bucket"), "shared-buckets")
-    central = shared.groupBy("doc_key").agg(F.sum("n").alias("reach"))
-    leaders = shared.join(central, "doc_key").groupBy("bucket").agg(F.min_by("doc_key", F.struct(-F.col("reach"), "doc_key")).alias("leader"))
-    return shared.join(leaders, "bucket").where("doc_key <> leader").select("doc_key", "leader").distinct()
+    members = written(rows.join(sizes, "bucket").withColumn("class", F.col("doc_key")), "shared-buckets")
+    central = members.groupBy("doc_key").agg(F.sum("n").alias("reach"))
+    choice = F.min_by(F.struct("doc_key", "class", "shingles"), F.struct(-F.col("reach"), "doc_key")).alias("leader")
+    leaders = members.join(central, "doc_key").groupBy("bucket").agg(choice)
+    labels, slots = None, FURTHER_LEADERS
+    while True:
+        leaders = written(leaders.select("bucket", "leader"), "leaders")
+        size, other = F.col("shingles"), F.col("leader.shingles")
+        pairs = (
+            members.join(leaders, "bucket")
+            .where((F.col("class") != F.col("leader.class")) & (F.least(size, other) >= similarity * F.greatest(size, other)))
+            .select("doc_key", F.col("leader.doc_key").alias("leader"))
+            .distinct()
+        )
+        links = compared(written(alike(pairs, signed, similarity), "candidates"), texts, similarity, shingle)
+        labels = components(links if labels is None else links.union(labels))
+        done = leaders.select("bucket", F.col("leader.doc_key").alias("doc_key"))
+        rest = members.join(done, ["bucket", "doc_key"], "left_anti").join(labels, F.col("doc_key") == labels["node"], "left")
+        rest = rest.select("bucket", "doc_key", "shingles", F.coalesce("label", "doc_key").alias("class"))
+        classes = rest.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
+        mixed = classes.agg(F.count("*").alias("classes"), F.max_by("class", "n").alias("largest")).where("classes > 1")
+        members = written(rest.join(mixed.drop("classes"), "bucket"), "open-buckets")
+        if members.isEmpty():
+            return labels
+        slot = F.pmod(F.xxhash64("doc_key"), F.lit(slots))
+        choice = F.min(F.struct("doc_key", "class", "shingles")).alias("leader")
+        leaders = members.where("class <> largest").groupBy("bucket", slot.alias("slot")).agg(choice)
+        slots *= 4
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -149,22 +211,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     last document. An empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    signed = texts.withColumn("digest", F.md5("text")).mapInArrow(banded(shingle, BANDS, BAND_ROWS), "doc_key long, digest string, buckets array<long>")
+    signed = texts.withColumn("digest", F.md5("text")).mapInArrow(banded(shingle, BANDS, BAND_ROWS), "doc_key long, digest string, shingles long, sketch array<tinyint>, buckets array<long>")
     signed = written(signed, "signatures")
     firsts = written(signed.where("buckets is not null").groupBy("digest").agg(F.min("doc_key").alias("first")), "first-copies")
     distinct = signed.join(firsts, (signed["digest"] == firsts["digest"]) & (signed["doc_key"] == firsts["first"]), "left_semi").dropDuplicates(["doc_key"])
-    pairs = written(candidates(distinct), "candidates")
-    parts = pairs.groupBy("leader").agg(F.floor(F.count("*") / COMPARED_TOGETHER).cast("int").alias("parts"))
-    members = pairs.join(parts, "leader").select("doc_key", "leader", F.pmod(F.xxhash64("doc_key"), F.col("parts") + 1).cast("int").alias("part"))
-    heads = parts.select(F.col("leader").alias("doc_key"), "leader", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
-    compared = (
-        members.union(heads)
-        .join(texts, "doc_key")
-        .repartition("leader", "part")
-        .sortWithinPartitions("leader", "part", F.col("doc_key") != F.col("leader"))
-        .mapInArrow(comparer(shingle, similarity), "a long, b long")
-    )
-    labels = components(compared)
+    labels = linked_classes(distinct, texts, similarity, shingle)
     classes = firsts.join(labels, firsts["first"] == labels["node"], "left").select("digest", F.coalesce("label", "first").alias("class"))
     worded = F.when(F.col("buckets").isNotNull(), F.col("digest"))
     return (
