@@ -143,7 +143,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
 
     docs has doc_id and text; other columns are ignored. Two texts are linked
     if the bags of their ``shingle``-word runs have a Jaccard similarity of
-    ``similarity`` or more, and classes join all that is linked. Equal texts
+    ``similarity`` or more, and classes join all that is linked. Texts are
+    compared with the leaders of their buckets alone, so a link between two
+    texts that are both unlike their leaders can be missed. Equal texts
     are one class. A text that is null or has no words is a class of its own.
     Rows repeated with one doc_id give one row; a null doc_id counts as the
     last document. An empty table gives an empty result.
