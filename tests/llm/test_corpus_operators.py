@@ -8,13 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cohortlens.llm.bag_minhash import near_duplicates
+from cohortlens.llm.bag_minhash import linked_classes, near_duplicates
 from cohortlens.llm.histogram_shards import balanced_shards
 from cohortlens.llm.language_id import document_languages, identified, trained
 from cohortlens.llm.latent_passages import leaked_items
 from cohortlens.llm.page_text import main_text, page_texts
 from cohortlens.llm.secret_forest import secrets
-from cohortlens.llm.tables import corpus
+from cohortlens.llm.tables import corpus, keyed_texts
 from cohortlens.llm.vantage_points import nearest_neighbours
 
 DOCS = "doc_id long, text string, shard string, label int, item_id string"
@@ -33,6 +33,17 @@ def bag(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
 
 
+def classes(texts):
+    """The least index that each text is linked to, from comparing all pairs."""
+    label = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if a and b and (common := (bag(a) & bag(b)).total()) >= 0.8 * (bag(a).total() + bag(b).total() - common):
+                old, new = sorted((label[i], label[j]))[::-1]
+                label = [new if x == old else x for x in label]
+    return label
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(1)
     texts = [None, None, "", "", "one two", "one two", "one"]
@@ -44,14 +55,25 @@ def test_near_duplicates_match_brute_force(spark):
             for _ in range(rng.randint(0, 5)):
                 copy[rng.randrange(len(copy))] = "edit"
             texts.append(" ".join(copy))
-    label = list(range(len(texts)))
-    for i, a in enumerate(texts):
-        for j, b in enumerate(texts[:i]):
-            if a and b and (common := (bag(a) & bag(b)).total()) >= 0.8 * (bag(a).total() + bag(b).total() - common):
-                old, new = sorted((label[i], label[j]))[::-1]
-                label = [new if x == old else x for x in label]
     got = {r.doc_id: r.class_id for r in near_duplicates(docs(spark, texts)).collect()}
-    assert got == dict(enumerate(label))
+    assert got == dict(enumerate(classes(texts)))
+
+
+def test_members_of_one_bucket_are_compared_with_each_other(spark):
+    """Each text is an edit of the one before, so most are unlike any single leader."""
+    rng = random.Random(5)
+    texts = []
+    for length in (60, 61, 200):
+        words = prose(rng, length).split()
+        for _ in range(60):
+            texts.append(" ".join(words))
+            for _ in range(rng.randint(1, 1 + length // 30)):
+                words[rng.randrange(length)] = prose(rng, 1)
+    signed = spark.createDataFrame([(i, bag(t).total(), [7]) for i, t in enumerate(texts)], "doc_key long, shingles long, buckets array<long>")
+    found = linked_classes(signed, keyed_texts(docs(spark, texts)), 0.8, 5)
+    got = dict(enumerate(range(len(texts)))) | {r.node: r.label for r in found.collect()}
+    assert got == dict(enumerate(classes(texts)))
+    assert 3 < len(set(got.values())) < len(texts)
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
