@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import components
 from cohortlens.llm.numeric import BASE, mix, rolling, slices, utf8, words
 from cohortlens.llm.tables import corpus, keyed_texts, original_id, written
+from cohortlens.operators.clean import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -30,10 +31,12 @@ BAND_ROWS = 5
 SIGNED_TOGETHER = 1 << 21
 #: Documents compared with one block of leaders in one group of rows.
 COMPARED_TOGETHER = 500
-#: Leaders of a block, on average; a text is sent once for all of them.
-BLOCK_LEADERS = 64
-#: Shingles looked up among a block's leaders in one step.
-SHINGLES_TOGETHER = 1 << 15
+#: Most rows of ids (of some 40 bytes) that are sent to every executor, to spare a shuffle of all texts.
+BROADCAST_ROWS = 500_000
+#: Shingles of a block's leaders, on average; a text is sent once for all of them.
+BLOCK_SHINGLES = 1 << 17
+#: Shingles of texts times leaders that are looked up in one step.
+FOUND_TOGETHER = 1 << 21
 
 
 def bags(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +126,9 @@ class Leaders:
         """Links that join each text with all leaders like it; at most one for each text and each leader."""
         size = len(self.keys)
         common = np.zeros(len(keys) * size)
-        for at in range(0, len(gram), SHINGLES_TOGETHER):
-            part = slice(at, at + SHINGLES_TOGETHER)
+        step = max(1, FOUND_TOGETHER // size)
+        for at in range(0, len(gram), step):
+            part = slice(at, at + step)
             low, high = np.searchsorted(self.gram, gram[part]), np.searchsorted(self.gram, gram[part], "right")
             own = np.repeat(np.arange(len(low)), high - low)
             place = np.arange(len(own)) + np.repeat(high - np.cumsum(high - low), high - low)
@@ -173,8 +177,8 @@ def compared(leaders: DataFrame, members: DataFrame, texts: DataFrame, similarit
     dealt = members.join(parts, "block").select("doc_key", "block", F.pmod(F.xxhash64("doc_key"), F.col("parts") + 1).cast("int").alias("part"), F.lit(True).alias("member"))
     heads = leaders.join(parts, "block").select("doc_key", "block", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"), F.lit(False).alias("member"))
     return (
-        dealt.union(heads)
-        .join(texts, "doc_key")
+        texts.join(broadcast_if_small(dealt.union(heads), BROADCAST_ROWS), "doc_key")
+        .select("doc_key", "block", "part", "member", "text")
         .repartition("block", "part")
         .sortWithinPartitions("block", "part", "member")
         .mapInArrow(comparer(shingle, similarity), "a long, b long")
@@ -196,21 +200,23 @@ def open_blocks(shared: DataFrame, labels: DataFrame, similarity: float) -> tupl
     """Leaders and members (both doc_key, block) that compare what is still in different classes of a bucket.
 
     Every member outside its bucket's largest class is a leader. Leaders of
-    about one length that share their largest bucket form blocks, and each
-    block meets the members of all buckets that its leaders are in, if their
-    lengths allow the similarity. So every two members of a bucket are in one
-    class or compared, and a text is sent once a block, not once a pair.
+    about one length whose largest buckets have the same largest class form
+    blocks, and each block meets the members of all buckets that its leaders
+    lead, if their lengths allow the similarity. So every two members of a
+    bucket are in one class or compared, and a text is sent once a block, not
+    once a pair.
     """
     length = F.floor(F.log("shingles") / -math.log(similarity - 0.01)).alias("length")
-    classed = shared.join(labels, shared["doc_key"] == labels["node"], "left").select("bucket", "n", "doc_key", length, F.coalesce("label", "doc_key").alias("class"))
+    classed = shared.join(labels, shared["doc_key"] == labels["node"], "left").select("bucket", "n", "doc_key", "shingles", length, F.coalesce("label", "doc_key").alias("class"))
     classes = classed.groupBy("bucket", "class").agg(F.count("*").alias("members")).groupBy("bucket")
-    mixed = classes.agg(F.count("*").alias("classes"), F.max_by("class", F.struct("members", "class")).alias("largest")).where("classes > 1")
+    mixed = classes.agg(F.count("*").alias("classes"), F.max_by("class", F.struct("members", -F.col("class"))).alias("largest")).where("classes > 1")
     rest = written(classed.join(mixed, "bucket"), "open-buckets")
-    homes = rest.where("class <> largest").groupBy("doc_key", "length").agg(F.max(F.struct("n", "bucket")).alias("home"))
-    blocks = homes.groupBy("home", "length").agg(F.ceil(F.count("*") / BLOCK_LEADERS).alias("blocks"))
+    leading = rest.where("class <> largest")
+    homes = leading.groupBy("doc_key", "shingles", "length").agg(F.max_by("largest", F.struct("n", "bucket")).alias("home"))
+    blocks = homes.groupBy("home", "length").agg(F.ceil(F.sum("shingles") / BLOCK_SHINGLES).alias("blocks"))
     block = F.xxhash64("home", "length", F.pmod(F.xxhash64("doc_key"), F.col("blocks")))
     leaders = written(homes.join(blocks, ["home", "length"]).select("doc_key", "length", block.alias("block")), "leaders")
-    met = rest.select("bucket", "doc_key").join(leaders, "doc_key").select("bucket", "block", F.col("length").alias("leader_length")).distinct()
+    met = leading.select("bucket", "doc_key").join(leaders, "doc_key").select("bucket", "block", F.col("length").alias("leader_length")).distinct()
     members = rest.join(met, "bucket").where(F.abs(F.col("length") - F.col("leader_length")) <= 1).select("doc_key", "block").distinct()
     return leaders.select("doc_key", "block"), written(members, "members")
 
