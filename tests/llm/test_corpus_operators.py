@@ -13,7 +13,7 @@ from cohortlens.llm.histogram_shards import balanced_shards
 from cohortlens.llm.language_id import document_languages, identified, trained
 from cohortlens.llm.latent_passages import leaked_items
 from cohortlens.llm.page_text import main_text, page_texts
-from cohortlens.llm.secret_forest import secrets
+from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets
 from cohortlens.llm.tables import corpus, keyed_texts
 from cohortlens.llm.vantage_points import nearest_neighbours
 
@@ -119,6 +119,24 @@ def test_secrets_and_harmless_look_alikes(spark):
     assert secrets(docs(spark, texts[:3])).count() == 0
 
 
+def test_issued_secrets_stay_secrets_whatever_is_near(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(6)
+    code = lambda k, letters="ABCDEFGHabcdefgh0123456789": "".join(rng.choices(letters, k=k))
+    texts = []
+    for _ in range(20):
+        body = "/".join(code(60) for _ in range(6))
+        texts.append(f"{prose(rng, 9)} eyJ{code(20)}.eyJ{code(60)}.{code(43)} {prose(rng, 9)}")
+        texts.append(f"{prose(rng, 9)}\n-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----\n{prose(rng, 9)}")
+        texts.append(f"write to ann@example.com ghp_{code(36)} or see http://www.example.com")
+        texts.append(f"the latest attested AKIA{code(16, 'ABCDEFGHJKLMNP234567')} {prose(rng, 9)}")
+        texts.append(f"{prose(rng, 9)} commit {code(40, '0123456789abcdef')} {prose(rng, 9)}")
+    found = docs(spark, texts)
+    labels = {(r.doc_id, r.label) for r in labelled_by_form(candidates(found)).collect()}
+    assert labels == {(i, float(i % 5 < 4)) for i in range(len(texts))}
+    assert {r.doc_id for r in secrets(found).collect()} == {i for i in range(len(texts)) if i % 5 < 4}
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_shards_are_balanced_and_keep_copies_together(spark, copies):
     rng = random.Random(4)
