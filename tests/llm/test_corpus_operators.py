@@ -7,13 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm.bag_minhash import linked_classes, near_duplicates
 from cohortlens.llm.histogram_shards import balanced_shards
 from cohortlens.llm.language_id import document_languages, identified, trained
 from cohortlens.llm.latent_passages import leaked_items
 from cohortlens.llm.page_text import main_text, page_texts
-from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets
+from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets, training_findings
 from cohortlens.llm.tables import corpus, keyed_texts
 from cohortlens.llm.vantage_points import nearest_neighbours
 
@@ -137,6 +138,15 @@ def test_issued_secrets_stay_secrets_whatever_is_near(spark):
     assert {r.doc_id for r in secrets(found).collect()} == {i for i in range(len(texts)) if i % 5 < 4}
 
 
+def test_rare_secrets_are_all_learned_from(spark):
+    """Findings made up for the test: 5 secrets among 40,000 harmless ones."""
+    findings = spark.range(40_005).selectExpr("id as doc_id", "0 as start", "'' as before", "cast(id as string) as secret", "double(id < 5) as label")
+    chosen = training_findings(findings, {0.0: 40_000, 1.0: 5}, 1_000).groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    got = {r.label: r for r in chosen.collect()}
+    assert got[1.0].n == 5 and 800 < got[0.0].n < 1_200
+    assert got[1.0].weight == pytest.approx(got[0.0].weight)
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_shards_are_balanced_and_keep_copies_together(spark, copies):
     rng = random.Random(4)
