@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.bag_minhash import linked_classes, near_duplicates
 from cohortlens.llm.histogram_shards import balanced_shards
 from cohortlens.llm.language_id import document_languages, identified, trained
-from cohortlens.llm.latent_passages import leaked_items
+from cohortlens.llm.latent_passages import directions_of, leaked_items
 from cohortlens.llm.page_text import main_text, page_texts
 from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets, training_findings
 from cohortlens.llm.tables import corpus, keyed_texts
@@ -106,6 +106,32 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert leaked_items(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_each_of_many_benchmark_items_is_found(spark):
+    """Far more items than one set of directions spans, at all offsets in longer texts."""
+    rng = random.Random(8)
+    lexicon = prose(rng, 300).split()
+    draw = lambda n: " ".join(rng.choices(lexicon, k=n))
+    items = [draw(rng.randint(12, 60)) for _ in range(400)]
+    texts = [f"{draw(30 + i % 8)} {item} {draw(40)}" for i, item in enumerate(items)]
+    found = leaked_items(docs(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.where("shared = 1").collect()} == {(i, i) for i in range(len(items))}
+
+
+def test_directions_keep_every_product_with_an_item():
+    """A text's terms, weighted and projected, are as near to each passage as before the projection."""
+    rng = np.random.default_rng(9)
+    weights = np.append(rng.uniform(0.1, 5, 900), 0)
+    segments = rng.integers(0, 901, (96, 24))
+    terms, directions, projected = directions_of(segments, weights)
+    exact = np.zeros((96, 901))
+    np.add.at(exact, (np.arange(96)[:, None], segments), weights[segments])
+    exact /= np.sqrt((exact**2).sum(axis=1, keepdims=True))
+    text = rng.choice(terms, 24)
+    vector = directions[np.searchsorted(terms, text)].sum(axis=0)
+    assert np.allclose(projected @ vector, exact[:, text] @ weights[text], atol=1e-3)
+    assert np.allclose((projected**2).sum(axis=1), 1, atol=1e-4)
+
+
 def test_secrets_and_harmless_look_alikes(spark):
     rng = random.Random(3)
     code = lambda k, letters="0123456789abcdef": "".join(rng.choices(letters, k=k))
