@@ -37,6 +37,22 @@ BLOCKS = {
 REGIONS = {"article", "main", "section", "div", "body", "td"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CONTENT = {"article", "main"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+CELLS = {"td", "th", "caption"}
+#: Elements whose inside no end tag of another element reaches out of, but for those of tables.
+SCOPES = CELLS | {"table", "template", "object", "button"}
+ENDS_P = BLOCKS - {"body", "caption", "dd", "dt", "html", "legend", "li", "tbody", "td", "tfoot", "th", "thead", "tr"} | {
+    "aside", "dialog", "footer", "form", "menu", "nav", "p",
+}
+#: For a start tag: the open elements that it ends, and those that shield what is around them.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"} | SCOPES),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | SCOPES)),
+    **dict.fromkeys(("td", "th"), (CELLS, {"table", "tr"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, {"table"})),
+    "body": ({"head"}, set()),
+}
 
 
 class Lines(HTMLParser):
@@ -50,8 +66,8 @@ class Lines(HTMLParser):
         self.region = self.regions = 0
         self.open: list[tuple[str, int]] = []
         self.content = 0
-        self.outside = ""
-        self.depth = 0
+        self.elements: list[str] = []
+        self.outside = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -59,15 +75,33 @@ class Lines(HTMLParser):
             self.tags = 0
         self.text = []
 
+    def end_elements(self, tags: set[str], shields: set[str]) -> None:
+        """End the innermost open element of ``tags`` and all in it, unless one of ``shields`` is between."""
+        for at in range(len(self.elements) - 1, -1, -1):
+            if self.elements[at] in tags:
+                del self.elements[at:]
+                break
+            if self.elements[at] in shields:
+                break
+        if len(self.elements) < self.outside:
+            self.outside = 0
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.elements and self.elements[-1] == "head" and tag not in IN_HEAD:
+            self.end_elements({"head"}, set())
+        if tag in ENDS_P or tag in ENDED_BY:
+            self.end_elements({"p"}, SCOPES)
+        if tag in ENDED_BY:
+            self.end_elements(*ENDED_BY[tag])
+        if tag not in VOID and (self.outside or tag in BLOCKS or tag in OUTSIDE or self.named_outside(attrs)):
+            self.elements.append(tag)
         if self.outside:
-            self.depth += tag == self.outside
             return
         self.tags += 1
         if tag in OUTSIDE or tag == "header" and not self.content or tag not in ("html", "body", *CONTENT) and self.named_outside(attrs):
             self.end_line()
             if tag not in VOID:
-                self.outside, self.depth = tag, 1
+                self.outside = len(self.elements)
         elif tag == "br":
             self.text.append(" ")
         elif tag in BLOCKS:
@@ -85,10 +119,9 @@ class Lines(HTMLParser):
         return any(k in ("class", "id", "role") and v and NAMED_OUTSIDE.search(v.lower()) for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.outside:
-            self.depth -= tag == self.outside
-            if not self.depth:
-                self.outside = ""
+        own = self.outside and tag == self.elements[self.outside - 1]
+        self.end_elements({tag}, set() if tag in ("table", "tbody", "thead", "tfoot", "tr", "body", "html") else SCOPES - {tag})
+        if self.outside or own:
             return
         self.tags += 1
         if tag in BLOCKS:
@@ -101,6 +134,8 @@ class Lines(HTMLParser):
                         break
 
     def handle_data(self, data: str) -> None:
+        if self.elements and self.elements[-1] == "head" and data.strip():
+            self.end_elements({"head"}, set())
         if not self.outside:
             self.text.append(data)
 

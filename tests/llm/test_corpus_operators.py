@@ -205,6 +205,25 @@ def test_page_text(spark):
     assert sorted((r.text, r.n_chars) for r in got) == [("", 0), ("", 0), ("Hi", 2)]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><body><article><p>Text</article>",
+        "<head><title>T</title><p>Text",
+        '<p class="ad">Buy<p>Text</p>',
+        '<p class="ad">Buy<div><p>Text</p></div>',
+        '<ul><li class="menu">Home<ul><li>Sub</ul>More<li>Text</ul>',
+        '<div><span class="ad">Buy</div><p>Text</p>',
+        '<div><p class="ad">Buy</div><article><p>Text</p></article>',
+        '<table><tr><td class="menu">Home<td>Text</table>',
+        '<div class="ad"><div>Buy</div>More</div><p>Text</p>',
+        '<span class="ad"><span>Buy</span>More</span><p>Text</p>',
+    ],
+)
+def test_excluded_elements_end_where_html_ends_them(page):
+    assert main_text(page) == "Text"
+
+
 @pytest.mark.parametrize("shard_rows", [10_000, 300])
 def test_neighbours_match_brute_force(spark, shard_rows):
     rng = np.random.default_rng(5)
