@@ -83,7 +83,7 @@ class Model:
         if (known := self.rows.get(" " + word)) is not None:
             return self.scores[known]
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [row for g in grams(word[:100], size) if (row := self.rows.get(g)) is not None and g not in "^$"]
+            found = [row for g in grams(word, size) if (row := self.rows.get(g)) is not None and g not in "^$"]
             if found:
                 return self.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))

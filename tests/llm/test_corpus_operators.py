@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.bag_minhash import linked_classes, near_duplicates
 from cohortlens.llm.histogram_shards import balanced_shards
-from cohortlens.llm.language_id import document_languages, identified, trained
+from cohortlens.llm.language_id import Model, document_languages, identified, trained
 from cohortlens.llm.latent_passages import directions_of, leaked_items
 from cohortlens.llm.page_text import main_text, page_texts
 from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets, training_findings
@@ -92,6 +92,11 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identified(docs(spark, texts), trained(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_the_whole_of_a_long_unseen_word_counts():
+    model = Model.learned([("en", 3, "cat", 5), ("fr", 3, "noi", 5)])
+    assert model.languages[model.word_score("cat" * 40 + "noi" * 200).argmax()] == "fr"
+
+
 def test_benchmark_items_are_found_also_reworded(spark):
     rng = random.Random(2)
     items = [prose(rng, n) + "." for n in (12, 30, 60)]
