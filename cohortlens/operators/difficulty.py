@@ -186,6 +186,27 @@ def solve_rate_by_attempt(attempts: DataFrame) -> DataFrame:
     )
 
 
+def task_solve_curve(attempts: DataFrame) -> DataFrame:
+    """Per task and attempt number, the share of users who would have solved it by then if nobody gave up.
+
+    A user who stopped after attempt n counts among those at risk up to n and
+    no further (the Kaplan-Meier estimate), so early dropouts don't make a task
+    look hard. One row per number at which somebody first succeeded. Users are
+    counted per task and number before any window, so the windows hold a row per
+    number, not per user.
+    """
+    first = F.min(F.when(is_success(), F.col("attempt_number")))
+    ends = attempts.groupBy("task_id", "user_id").agg(first.alias("solved_at"), F.max("attempt_number").alias("last"))
+    per_end = ends.groupBy("task_id", F.coalesce("solved_at", "last").alias("attempt_number")).agg(
+        F.count("solved_at").alias("solvers"), F.count("*").alias("ended")
+    )
+    at_risk = F.sum("ended").over(Window.partitionBy("task_id").orderBy(F.desc("attempt_number")))
+    failing = F.product(1 - F.col("solvers") / F.col("at_risk")).over(Window.partitionBy("task_id").orderBy("attempt_number"))
+    return per_end.withColumn("at_risk", at_risk).where(F.col("solvers") > 0).select(
+        "task_id", "attempt_number", "solvers", "at_risk", (1 - failing).alias("solved_share")
+    )
+
+
 def task_rating(tasks: DataFrame) -> DataFrame:
     """Rated tasks ranked by student_feedback within the course, best first."""
     w = Window.partitionBy("course_uid").orderBy(F.desc("student_feedback"))
@@ -420,3 +441,19 @@ SELECT task_id,
        avg(score) FILTER (WHERE half = 2) AS complexity_second_half,
        avg(score) FILTER (WHERE half = 2) - avg(score) FILTER (WHERE half = 1) AS drift
 FROM halves WHERE half IS NOT NULL GROUP BY task_id"""
+
+TASK_SOLVE_CURVE_SQL = f"""
+WITH {LATEST_ATTEMPTS_CTE}, ends AS (
+    SELECT task_id, user_id, min(attempt_number) FILTER (lower(trim(attempt_status)) = 'success') AS solved_at,
+           max(attempt_number) AS last_number
+    FROM latest GROUP BY task_id, user_id
+), numbers AS (
+    SELECT task_id, solved_at AS n, count(*) AS solvers FROM ends WHERE solved_at IS NOT NULL GROUP BY task_id, solved_at
+), risks AS (
+    SELECT n.task_id, n.n, any_value(n.solvers) AS solvers, count(*) AS at_risk
+    FROM numbers n JOIN ends e ON e.task_id = n.task_id AND coalesce(e.solved_at, e.last_number) >= n.n
+    GROUP BY n.task_id, n.n
+)
+SELECT task_id, n AS attempt_number, solvers, at_risk,
+       1 - product(1 - solvers / at_risk) OVER (PARTITION BY task_id ORDER BY n) AS solved_share
+FROM risks"""

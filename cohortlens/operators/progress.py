@@ -24,7 +24,8 @@ COURSE = ["module_name", "course_name"]
 UNITS = 10**10
 
 
-def _units(gain: str | Column) -> Column:
+def units(gain: str | Column) -> Column:
+    """A gain in whole UNITS, so that gains add up exactly in any order."""
     return F.round((F.col(gain) if isinstance(gain, str) else gain) * UNITS).cast("bigint")
 
 
@@ -167,10 +168,10 @@ def mentor_meeting_effect(progress_deltas: DataFrame, mentor_contacts: DataFrame
 
 def course_finishers(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
     """Enrolments whose gains add up to the goal, and the first week they reached it."""
-    gains = _weekly_gains(progress_deltas).withColumn("gain", _units("gain"))
+    gains = _weekly_gains(progress_deltas).withColumn("gain", units("gain"))
     w = Window.partitionBy(*ENROLMENT).orderBy("week").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = gains.withColumn("so_far", F.sum("gain").over(w))
-    done = _units(F.lit(goal))
+    done = units(F.lit(goal))
     per = running.groupBy(*ENROLMENT).agg(
         F.sum("gain").alias("progress"),
         F.min(F.when(F.col("so_far") >= done, F.col("week"))).alias("finished_week"),
@@ -180,14 +181,37 @@ def course_finishers(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame
     )
 
 
+def cohort_journey(students: DataFrame, courses: DataFrame, attempts: DataFrame, progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
+    """Per cohort, its students by stage: enrolled, started, finished a course, finished all their courses.
+
+    Each stage counts only students of the stage before it. A student has
+    started with any attempt at all. Students are put into stages first, so a
+    cohort needs one aggregation.
+    """
+    finished = course_finishers(progress_deltas, goal).select(*ENROLMENT, F.lit(1).alias("done"))
+    enrolled = courses.select(*ENROLMENT).distinct().join(finished, ENROLMENT, "left").groupBy("user_id").agg(
+        F.count("*").alias("courses"), F.count("done").alias("finished")
+    )
+    started = attempts.select("user_id").distinct().withColumn("started", F.lit(True))
+    stages = students.select("user_id", "cohort").join(enrolled, "user_id", "left").join(started, "user_id", "left")
+    has_started = F.col("courses").isNotNull() & F.col("started").isNotNull()
+    return stages.groupBy("cohort").agg(
+        F.count("*").alias("students"),
+        F.count("courses").alias("enrolled"),
+        F.count_if(has_started).alias("started"),
+        F.count_if(has_started & (F.col("finished") > 0)).alias("finished_course"),
+        F.count_if(has_started & (F.col("finished") == F.col("courses"))).alias("finished_all"),
+    )
+
+
 def progress_completion_forecast(progress_deltas: DataFrame, goal: float = 1.0) -> DataFrame:
     """Per enrolment: the week it will reach the goal at its pace so far."""
     per = _weekly_gains(progress_deltas).groupBy(*ENROLMENT).agg(
         F.max("week").alias("last_week"),
         (F.max("week") - F.min("week") + 1).cast("bigint").alias("weeks"),
-        F.sum(_units("gain")).alias("units"),
+        F.sum(units("gain")).alias("units"),
     )
-    per = per.withColumn("missing", (_units(F.lit(goal)) - F.col("units")) * F.col("weeks"))
+    per = per.withColumn("missing", (units(F.lit(goal)) - F.col("units")) * F.col("weeks"))
     projected = (
         F.when(F.col("missing") <= 0, F.col("last_week"))
         .when(F.col("units") > 0, F.col("last_week") + F.expr("(missing + units - 1) div units"))
@@ -308,3 +332,21 @@ SELECT module_name, course_name,
        avg(gain) FILTER (WHERE NOT met) AS avg_gain_without_meeting,
        avg(gain) FILTER (WHERE met) - avg(gain) FILTER (WHERE NOT met) AS meeting_effect
 FROM w GROUP BY module_name, course_name"""
+
+COHORT_JOURNEY_SQL = """
+WITH gains AS (
+    SELECT DISTINCT * FROM progress_deltas
+), totals AS (
+    SELECT user_id, module_name, course_name, sum(CAST(coalesce(progress_delta, 0) AS DECIMAL(18, 10))) >= 1 AS finished
+    FROM gains GROUP BY user_id, module_name, course_name
+), enrolled AS (
+    SELECT user_id, bool_or(coalesce(finished, false)) AS one_course, bool_and(coalesce(finished, false)) AS all_courses
+    FROM (SELECT DISTINCT user_id, module_name, course_name FROM courses) LEFT JOIN totals USING (user_id, module_name, course_name)
+    GROUP BY user_id
+), started AS (
+    SELECT * FROM enrolled WHERE user_id IN (SELECT user_id FROM attempts)
+)
+SELECT s.cohort, count(*) AS students, count(e.user_id) AS enrolled, count(b.user_id) AS started,
+       count(*) FILTER (b.one_course) AS finished_course, count(*) FILTER (b.all_courses) AS finished_all
+FROM students s LEFT JOIN enrolled e USING (user_id) LEFT JOIN started b USING (user_id)
+GROUP BY s.cohort"""

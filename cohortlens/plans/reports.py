@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import attention, difficulty, prepare, probability, progress, quality, rasch, reports
+from cohortlens.operators import attention, difficulty, history, prepare, probability, progress, quality, rasch, reports, sessions, warning
 from cohortlens.operators.clean import latest_submissions
 from cohortlens.sources.csv import write_csv
 from cohortlens.sources.tables import fresh_output_dir, load_table
@@ -43,6 +43,14 @@ def stuck_attempts_still_unsolved(spark: SparkSession, root: str) -> DataFrame:
     return attention.still_unsolved_attempts(_t(spark, root, "students"), _attempts(spark, root))
 
 
+def stuck_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.stuck_history(_t(spark, root, "students"), _t(spark, root, "attempts"))
+
+
+def finish_early_warning(spark: SparkSession, root: str) -> DataFrame:
+    return warning.finish_early_warning(*(_t(spark, root, n) for n in ("progress_deltas", "mentor_contacts", "attempts", "tasks")))
+
+
 def struggling_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     df = attention.struggling_students(_t(spark, root, "students"), _t(spark, root, "tasks"), _attempts(spark, root))
     return _published(spark, df, "struggling_students", "attention_to_this_students_1", out)
@@ -128,6 +136,14 @@ def task_rating_vs_complexity(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.task_rating_vs_complexity(_t(spark, root, "tasks"), _attempts(spark, root))
 
 
+def task_solve_curve(spark: SparkSession, root: str) -> DataFrame:
+    return difficulty.task_solve_curve(_attempts(spark, root))
+
+
+def study_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.study_sessions(_attempts(spark, root))
+
+
 def time_to_solve(spark: SparkSession, root: str) -> DataFrame:
     return difficulty.time_to_solve(_attempts(spark, root))
 
@@ -175,6 +191,10 @@ def mentor_contact_trend(spark: SparkSession, root: str) -> DataFrame:
     return progress.mentor_contact_trend(_t(spark, root, "mentor_contacts"))
 
 
+def cohort_journey(spark: SparkSession, root: str) -> DataFrame:
+    return progress.cohort_journey(*(_t(spark, root, n) for n in ("students", "courses", "attempts", "progress_deltas")))
+
+
 def course_finishers(spark: SparkSession, root: str) -> DataFrame:
     return progress.course_finishers(_t(spark, root, "progress_deltas"))
 

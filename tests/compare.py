@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "students", "tasks", "attempts", "courses", "progress_deltas", "mentor_contacts",
-    "communication_log", "test_results", "track_rates",
+    "communication_log", "test_results", "track_rates", "staff", "course_staff", "staff_contacts", "task_versions",
 )
 
 
