@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import clean_status, is_valid_status
+from cohortlens.operators.clean import broadcast_if_small
 from cohortlens.sources.schemas import ATTEMPTS
-from cohortlens.sources.versioned import commit, history, read_parts
+from cohortlens.sources.versioned import PARTS_BEFORE_COMPACTION, commit, crowded, read_parts, remove_replaced, visible
 
 ATTEMPT_COLUMNS = [f.name for f in ATTEMPTS.fields]
 STATE_SCHEMA = T.StructType(
@@ -34,8 +35,6 @@ STATE_SCHEMA = T.StructType(
     + [T.StructField("reason", T.StringType(), True), T.StructField("part", T.StringType(), True)]
 )
 CLEAN, QUARANTINE = "clean", "quarantine"
-#: Parts that merges may add before the table is written whole again.
-PARTS_BEFORE_COMPACTION = 16
 
 
 def read_raw_attempts(spark: SparkSession, source: str) -> DataFrame:
@@ -76,6 +75,11 @@ def resolve_submissions(rows: DataFrame) -> DataFrame:
     return _judged(_winners(rows.select(*ATTEMPT_COLUMNS, F.lit(0).alias("keep"))))
 
 
+def _aged(parts: list[tuple[int, DataFrame]]) -> DataFrame:
+    """The rows of all parts, marked so that an earlier commit's row wins a tie."""
+    return reduce(DataFrame.unionByName, [part.select(*ATTEMPT_COLUMNS, F.lit(-number).alias("keep")) for number, part in parts])
+
+
 def read_state(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
     """All winners of the table, judged.
 
@@ -86,28 +90,55 @@ def read_state(spark: SparkSession, table: str, version: int | None = None) -> D
     parts = read_parts(spark, table, STATE_SCHEMA, version)
     if not parts:
         return spark.createDataFrame([], STATE_SCHEMA)
+    return parts[0][1] if len(parts) == 1 else _judged(_winners(_aged(parts)))
+
+
+def changed_state(spark: SparkSession, table: str, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What a batch, already added to the table, may have changed.
+
+    Returns the different ``keys`` of all rows, old and new, of the batch's submissions,
+    and the current winners that have these keys. Only submissions that ever had
+    one of the keys are resolved, so the shuffles follow the batch and not the table.
+    """
+    parts = read_parts(spark, table, STATE_SCHEMA)
     if len(parts) == 1:
-        return parts[0][1]
-    aged = [part.select(*ATTEMPT_COLUMNS, F.lit(-number).alias("keep")) for number, part in parts]
-    return _judged(_winners(reduce(DataFrame.unionByName, aged)))
+        return parts[0][1].select(*keys).distinct(), parts[0][1]
+    rows = _aged(parts)
+    ids = broadcast_if_small(batch.select("submission_id").distinct())
+    changed = rows.join(ids, "submission_id", "left_semi").select(*keys).distinct().checkpoint()
+    touched = broadcast_if_small(changed)
+    theirs = broadcast_if_small(rows.join(touched, keys, "left_semi").select("submission_id").distinct())
+    winners = _judged(_winners(rows.join(theirs, "submission_id", "left_semi")))
+    return changed, winners.join(touched, keys, "left_semi").select(*STATE_SCHEMA.names)
 
 
 def add_attempts(table: str, rows: DataFrame, writer: str | None = None, batch: int | None = None) -> None:
     """Add the winners among ``rows`` to the table, and write it whole when many parts have gathered."""
-    spark = rows.sparkSession
     commit(resolve_submissions(rows), table, whole=False, writer=writer, batch=batch, partition_by=("part",))
-    parts = 0
-    for row in reversed(history(spark, table)):
-        if row.whole:
-            break
-        parts += 1
-    if parts > PARTS_BEFORE_COMPACTION:
-        compact_attempts(spark, table)
+    if crowded(rows.sparkSession, table, PARTS_BEFORE_COMPACTION):
+        compact_attempts(rows.sparkSession, table)
 
 
 def compact_attempts(spark: SparkSession, table: str) -> None:
-    """Write the resolved table as one whole commit; readers see the same rows."""
-    commit(read_state(spark, table), table, partition_by=("part",))
+    """Write the resolved table as one commit that replaces the parts it was read from.
+
+    Readers see the same rows. Parts that others add meanwhile are not replaced, and a
+    job that fails leaves the table as it was.
+    """
+    parts = visible(spark, table)
+    if len(parts) > 1:
+        frames = [(r.version, spark.read.schema(STATE_SCHEMA).parquet(f"{table.rstrip('/')}/{r.folder}")) for r in parts]
+        commit(_judged(_winners(_aged(frames))), table, partition_by=("part",), replaces=parts)
+
+
+def attempts_upkeep(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the table's parts, remove the files that this run replaced, and return the clean rows.
+
+    Run it while nobody reads older versions.
+    """
+    compact_attempts(spark, table)
+    remove_replaced(spark, table)
+    return read_clean_attempts(spark, table)
 
 
 def clean_attempts(state: DataFrame) -> DataFrame:

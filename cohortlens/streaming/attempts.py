@@ -10,8 +10,8 @@ Each micro-batch therefore adds its winning rows to the versioned attempts
 table (``plans.ingest``), at a cost that follows the batch. The commit names the
 stream's checkpoint and the batch: a replayed batch does nothing, and no other
 writer's commit can stand in for it, so restarts neither lose nor double rows.
-Tables derived from the attempts (the stuck list, task scores) are recomputed
-from them after each batch.
+Tables derived from the attempts (the stuck list, task scores) get a part with
+new rows for the students and tasks that the batch touched; all other rows stay.
 
 The event-time weekly counts need no replacement of verdicts and are a
 plain streaming aggregation with de-duplication state.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,9 @@ from cohortlens.functions.columns import (
 from cohortlens.operators import difficulty
 from cohortlens.operators.attention import STUCK_AFTER
 from cohortlens.operators.clean import broadcast_if_small, known_ids
-from cohortlens.plans.ingest import add_attempts, clean_attempts, read_state
+from cohortlens.plans.ingest import add_attempts, changed_state, clean_attempts, read_state
 from cohortlens.sources.schemas import ATTEMPTS
-from cohortlens.sources.versioned import commit, read_version
+from cohortlens.sources.versioned import commit, crowded, read_newest, read_version, visible
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,28 +63,48 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True) -> None:
         query.awaitTermination()
 
 
+class Derived(NamedTuple):
+    """A table with one row per ``keys``, kept current from the attempts."""
+
+    folder: str
+    schema: T.StructType
+    keys: list[str]
+    derive: Callable[[DataFrame], DataFrame]
+
+    def update(self, state_table: str, batch: DataFrame, writer: str, batch_id: int) -> None:
+        """Derive the rows of the keys that the batch touched anew; a key left without a row gets NULLs."""
+        spark = batch.sparkSession
+        changed, winners = changed_state(spark, state_table, batch, self.keys)
+        rows = changed.join(self.derive(winners), self.keys, "left").select(*self.schema.names)
+        commit(rows, self.folder, whole=False, writer=writer, batch=batch_id)
+        if crowded(spark, self.folder):
+            commit(read_newest(spark, self.folder, self.schema, self.keys), self.folder, replaces=visible(spark, self.folder))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        values = [c for c in self.schema.names if c not in self.keys]
+        return read_newest(spark, self.folder, self.schema, self.keys).dropna("all", subset=values)
+
+
 def maintain_attempts(
     spark: SparkSession,
     source: str,
     state_table: str,
     checkpoint: str,
-    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    derived: tuple[Derived, ...] = (),
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> None:
-    """Keep the attempts state (and tables derived from it) current with the feed.
+    """Keep the attempts state, and the tables derived from it, current with the feed.
 
-    ``derived`` maps a table folder to a function of the state's winners
-    (valid and quarantined rows, statuses as judged); each is recomputed and
-    committed after every batch.
+    Each derived table is computed from the state's winners (valid and
+    quarantined rows, statuses as judged), for the keys that the batch touched.
     """
-    derived = derived or {}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         writer = stream_id(spark, checkpoint)
         add_attempts(state_table, batch, writer, batch_id)
-        for folder, derive in derived.items():
-            commit(derive(read_state(spark, state_table)), folder, writer=writer, batch=batch_id)
+        for table in derived:
+            table.update(state_table, batch, writer, batch_id)
 
     _run(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(apply), checkpoint, available_now)
 
@@ -104,32 +125,35 @@ COMPLEXITY_SCHEMA = T.StructType([
 ])
 
 
-def stuck_counts(students: DataFrame, winners: DataFrame, n: int = STUCK_AFTER) -> DataFrame:
-    """Stuck pairs (as in ``attention.stuck_attempts``) with their counted rows."""
-    counted = winners.where(F.col("attempt_number") <= n).join(known_ids(students, "user_id"), "user_id", "left_semi")
-    pairs = counted.groupBy("user_id", "task_id").agg(
+def pair_counts(winners: DataFrame, n: int = STUCK_AFTER) -> DataFrame:
+    """Pairs with ``n`` rows numbered up to ``n`` and no success among them, with their counted rows."""
+    pairs = winners.where(F.col("attempt_number") <= n).groupBy("user_id", "task_id").agg(
         F.count(F.lit(1)).alias("counted"), F.count_if(is_success()).alias("successes")
     )
     return pairs.where((F.col("counted") >= n) & (F.col("successes") == 0)).select("user_id", "task_id", "counted")
 
 
-def stream_stuck_attempts(spark: SparkSession, source: str, students: DataFrame, work: str) -> DataFrame:
+def stuck_counts(students: DataFrame, winners: DataFrame, n: int = STUCK_AFTER) -> DataFrame:
+    """Stuck pairs (as in ``attention.stuck_attempts``) with their counted rows."""
+    return pair_counts(winners, n).join(known_ids(students, "user_id"), "user_id", "left_semi").select(*STUCK_SCHEMA.names)
+
+
+def stream_stuck_attempts(spark: SparkSession, source: str, students: DataFrame, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the stuck list current with the feed; returns the current list.
 
-    ``work`` holds the state, the derived list and the checkpoint.
+    ``work`` holds the state, the derived list and the checkpoint. The list is kept for all
+    users and shown for those in ``students``.
     """
-    out = f"{work}/stuck"
-    maintain_attempts(spark, source, f"{work}/state", f"{work}/checkpoint",
-                      derived={out: lambda w: stuck_counts(students, w)})
-    return read_version(spark, out, STUCK_SCHEMA)
+    pairs = Derived(f"{work}/stuck", STUCK_SCHEMA, ["user_id", "task_id"], pair_counts)
+    maintain_attempts(spark, source, f"{work}/state", f"{work}/checkpoint", (pairs,), files_per_batch)
+    return pairs.read(spark).join(known_ids(students, "user_id"), "user_id", "left_semi").select(*STUCK_SCHEMA.names)
 
 
-def stream_task_complexity(spark: SparkSession, source: str, work: str) -> DataFrame:
+def stream_task_complexity(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep each task's complexity current with the feed; returns the current scores."""
-    out = f"{work}/complexity"
-    maintain_attempts(spark, source, f"{work}/state", f"{work}/checkpoint",
-                      derived={out: difficulty.task_complexity})
-    return read_version(spark, out, COMPLEXITY_SCHEMA)
+    scores = Derived(f"{work}/complexity", COMPLEXITY_SCHEMA, ["task_id"], difficulty.task_complexity)
+    maintain_attempts(spark, source, f"{work}/state", f"{work}/checkpoint", (scores,), files_per_batch)
+    return scores.read(spark)
 
 
 WEEKLY_SCHEMA = T.StructType([

@@ -10,6 +10,7 @@ import pytest
 
 from cohortlens.operators import progress
 from cohortlens.plans import ingest
+from cohortlens.sources import versioned
 from cohortlens.sources.csv import write_csv
 from cohortlens.sources.schemas import ATTEMPTS, COMMUNICATION_LOG, PROGRESS_DELTAS, STUDENTS
 from cohortlens.sources.versioned import history
@@ -97,3 +98,55 @@ def test_an_empty_request_feed_gives_an_empty_inbox(spark, tmp_path):
     students = spark.createDataFrame([], STUDENTS)
     inbox = stream_curator_requests(spark, str(tmp_path / "feed"), students, str(tmp_path / "inbox"), str(tmp_path / "checkpoint"))
     assert inbox.count() == 0 and COMMUNICATION_LOG["sent_at"].name in inbox.columns
+
+
+def test_rows_added_during_a_compaction_stay(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    for i in (1, 2, 3):
+        ingest.add_attempts(table, attempts(spark, (i, "fail", 0)))
+    commit, others = ingest.commit, iter([50, 51])
+
+    def late(df, root, **options):
+        """Another writer's merge lands after the compaction has read the table."""
+        if options.get("replaces"):
+            commit(ingest.resolve_submissions(attempts(spark, (next(others), "fail", 0))), root, whole=False, partition_by=("part",))
+        return commit(df, root, **options)
+
+    monkeypatch.setattr(ingest, "commit", late)
+    ingest.compact_attempts(spark, table)
+    assert held(ingest.read_clean_attempts(spark, table)) == dict.fromkeys((1, 2, 3, 50), "fail")
+    # The other writer takes the same version number as the compaction.
+    known = history(spark, table)
+    monkeypatch.setattr(versioned, "history", lambda *_: known)
+    ingest.commit(ingest.read_state(spark, table), table, replaces=versioned.visible(spark, table), partition_by=("part",))
+    monkeypatch.undo()
+    assert [r.version for r in history(spark, table)][-2:] == [6, 6]
+    assert held(ingest.read_clean_attempts(spark, table)) == dict.fromkeys((1, 2, 3, 50, 51), "fail")
+
+
+def test_upkeep_removes_replaced_files_and_takes_later_rows(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for row in [(1, "fail", 0), (2, None, 0), (1, "success", 3), (3, "fail", 1)]:
+        ingest.add_attempts(table, attempts(spark, row))
+    before = held(ingest.read_clean_attempts(spark, table))
+    assert held(ingest.attempts_upkeep(spark, table)) == held(ingest.attempts_upkeep(spark, table)) == before == {1: "success", 3: "fail"}
+    assert len([*Path(table).glob("data-*")]) == 1
+    assert held(ingest.merge_attempts(spark, table, attempts(spark, (2, "error", 1), (1, "fail", 1)))) == before | {2: "error"}
+
+
+def test_files_of_another_process_are_kept(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    for i in (1, 2):
+        ingest.add_attempts(table, attempts(spark, (i, "fail", 0)))
+    monkeypatch.setattr(versioned, "_written", set())
+    ingest.compact_attempts(spark, table)
+    assert len(versioned.remove_replaced(spark, table)) == 2 and len([*Path(table).glob("data-*")]) == 3
+
+
+def test_a_damaged_log_is_not_taken_for_an_empty_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert history(spark, table) == []
+    (tmp_path / "table" / "_versions").mkdir(parents=True)
+    (tmp_path / "table" / "_versions" / "part-0.parquet").write_text("not a log")
+    with pytest.raises(Exception, match="parquet"):
+        history(spark, table)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
+from builders import T0, students
 
+from cohortlens.operators.difficulty import task_complexity
 from cohortlens.plans.ingest import ingest_attempts, resolve_submissions
+from cohortlens.sources.schemas import ATTEMPTS
 from cohortlens.sources.tables import load_table
-from cohortlens.streaming.attempts import stream_ingest_attempts, stream_stuck_attempts, stuck_counts
+from cohortlens.sources.versioned import read_parts
+from cohortlens.streaming.attempts import (
+    COMPLEXITY_SCHEMA, STUCK_SCHEMA, stream_ingest_attempts, stream_stuck_attempts, stream_task_complexity, stream_weekly_attempt_counts, stuck_counts,
+)
 from cohortlens.streaming.requests import stream_curator_requests
 
 
@@ -91,3 +99,33 @@ def test_each_request_reaches_the_inbox_once(spark, data_dir, tmp_path):
     stream_curator_requests(spark, *args)
     inbox = stream_curator_requests(spark, *args)
     assert inbox.count() == log.distinct().count()
+
+
+@pytest.mark.parametrize("job", ["scores", "stuck"])
+def test_only_touched_students_and_tasks_are_derived_again(spark, tmp_path, job):
+    """Also after a restart, and for a submission that moves to another task."""
+    people = students(spark, [("U1", "Ada", "One"), ("U2", "Ben", "Two")])
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    at = lambda minute: T0 + timedelta(minutes=minute)
+    fails = [(10 * t + i, "U1", f"T{t}", i, "fail", T0, at(i)) for t in (1, 2, 3) for i in (1, 2, 3, 4)]
+    later = [[(14, "U1", "T1", 4, "success", T0, at(30))], [(21, "U1", "T3", 1, "fail", T0, at(40)), (90, "U2", "T2", 1, "success", T0, at(41))]]
+    touched = []
+    for rows in [fails, *later]:
+        spark.createDataFrame(rows, ATTEMPTS).coalesce(1).write.mode("append").parquet(feed)
+        got = stream_task_complexity(spark, feed, work) if job == "scores" else stream_stuck_attempts(spark, feed, people, work)
+        folder, schema = (f"{work}/complexity", COMPLEXITY_SCHEMA) if job == "scores" else (f"{work}/stuck", STUCK_SCHEMA)
+        touched.append({r.task_id for r in read_parts(spark, folder, schema)[0][1].collect()})
+        winners = resolve_submissions(spark.read.schema(ATTEMPTS).parquet(feed))
+        assert _rows(got) == _rows(task_complexity(winners) if job == "scores" else stuck_counts(people, winners))
+    assert touched == [{"T1", "T2", "T3"}, {"T1"}, {"T2", "T3"}]
+
+
+def test_weekly_counts_survive_restarts(spark, data_dir, feed_parts, tmp_path):
+    attempts, parts = feed_parts
+    tasks = load_table(spark, str(data_dir / "odd"), "tasks")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for i in range(4):
+        _grow(str(feed), parts, i)
+        got = _rows(stream_weekly_attempt_counts(spark, str(feed), tasks, str(tmp_path / "work")))
+    assert got == _rows(stream_weekly_attempt_counts(spark, str(feed), tasks, str(tmp_path / "at once"))) and got
