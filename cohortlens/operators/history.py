@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import is_success
+from cohortlens.functions.columns import MAX_ATTEMPTS, is_success, utc_date
 from cohortlens.operators.attention import STUCK_AFTER
 from cohortlens.operators.clean import known_ids
 
@@ -56,6 +56,34 @@ def stuck_history(students: DataFrame, attempts: DataFrame, n: int = STUCK_AFTER
     )
 
 
+def task_score_history(attempts: DataFrame, penalty: int = MAX_ATTEMPTS) -> DataFrame:
+    """Each task's difficulty score at the end of every day on which something about it arrived.
+
+    A user's score on a task is the least, over their submissions known by then, of
+    the attempt number of a success and ``penalty`` otherwise. Per user and task, the
+    days between which each score was in force give the least on each day of change;
+    only the changes from one such day to the next go on to the task, where running
+    sums turn them into its number of users and mean score.
+    """
+    score = F.when(F.col("success"), F.col("attempt_number")).otherwise(F.lit(penalty))
+    steps = verdict_changes(attempts).groupBy("task_id", "user_id", score.alias("score"), utc_date("at").alias("day")).agg(F.sum("sign").alias("n"))
+    by_score = Window.partitionBy("task_id", "user_id", "score").orderBy("day")
+    spans = steps.withColumn("held", F.sum("n").over(by_score) > 0).withColumn("until", F.lead("day").over(by_score))
+    per_user = spans.groupBy("task_id", "user_id").agg(F.collect_list(F.struct("day", "until", "score", "held")).alias("spans"))
+    holds = lambda span, day: span["held"] & (span["day"] <= day) & F.coalesce(span["until"] > day, F.lit(True))
+    least = lambda day: F.array_min(F.transform(F.filter("spans", lambda span: holds(span, day)), lambda span: span["score"]))
+    days = F.transform(F.array_sort(F.array_distinct("spans.day")), lambda day: F.struct(day.alias("day"), least(day).alias("score")))
+    by_user = Window.partitionBy("task_id", "user_id").orderBy("day")
+    counted = lambda c: F.col(c).isNotNull().cast("bigint")
+    moves = per_user.select("task_id", "user_id", F.inline(days)).withColumn("before", F.lag("score").over(by_user)).groupBy("task_id", "day").agg(
+        F.sum(counted("score") - counted("before")).alias("users"),
+        F.sum(F.coalesce("score", F.lit(0)) - F.coalesce("before", F.lit(0))).alias("total"),
+    )
+    so_far = Window.partitionBy("task_id").orderBy("day")
+    totals = moves.select("task_id", "day", F.sum("users").over(so_far).alias("users"), F.sum("total").over(so_far).alias("total"))
+    return totals.select("task_id", "day", "users", (F.col("total") / F.nullif("users", F.lit(0))).alias("complexity"))
+
+
 # Reference SQL (DuckDB): the state of every pair at each instant one of its rows arrived.
 STUCK_HISTORY_SQL = """
 WITH verdicts AS (
@@ -83,3 +111,24 @@ WITH verdicts AS (
     SELECT *, lead(t) OVER (PARTITION BY user_id, task_id ORDER BY t) AS stuck_until FROM turns
 )
 SELECT user_id, task_id, t AS stuck_from, stuck_until FROM stretches WHERE stuck"""
+
+# Reference SQL (DuckDB): every task's users at the end of each day on which it was touched.
+TASK_SCORE_HISTORY_SQL = """
+WITH verdicts AS (
+    SELECT DISTINCT submission_id, received_at, user_id, task_id, attempt_number,
+           coalesce(lower(trim(attempt_status)) = 'success', false) AS success
+    FROM attempts
+), spans AS (
+    SELECT *, lead(received_at) OVER (PARTITION BY submission_id ORDER BY received_at) AS replaced_at FROM verdicts
+), dated AS (
+    SELECT task_id, user_id, CASE WHEN success THEN attempt_number ELSE 10 END AS score,
+           CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(replaced_at AT TIME ZONE 'UTC' AS DATE) AS gone
+    FROM spans
+), days AS (
+    SELECT task_id, day AS d FROM dated UNION SELECT task_id, gone FROM dated WHERE gone IS NOT NULL
+), scores AS (
+    SELECT days.task_id, days.d, s.user_id, min(s.score) AS score
+    FROM days LEFT JOIN dated s ON s.task_id = days.task_id AND s.day <= days.d AND (s.gone IS NULL OR s.gone > days.d)
+    GROUP BY days.task_id, days.d, s.user_id
+)
+SELECT task_id, d AS day, count(user_id) AS users, avg(score) AS complexity FROM scores GROUP BY task_id, d"""

@@ -150,7 +150,8 @@ def dashboard_datasets_refresh(spark: SparkSession, root: str, out: str | None =
     than re-resolving the raw files. Returns the rows written per dataset.
     """
     target = (out or fresh_output_dir(spark, "dashboard_datasets_refresh")).rstrip("/")
-    tables = {n: load_table(spark, root, n) for n in SCHEMAS if n not in ("test_results", "track_rates")}
+    names = ("students", "tasks", "attempts", "courses", "progress_deltas", "mentor_contacts", "communication_log")
+    tables = {n: load_table(spark, root, n) for n in names}
     resolved = _resolved_attempts(spark, tables["attempts"])
     datasets = dashboard_datasets(tables, resolved)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import attention, difficulty, history, prepare, probability, progress, quality, rasch, reports, sessions, warning
+from cohortlens.operators import attention, difficulty, history, prepare, probability, progress, quality, rasch, reports, sessions, staff, warning
 from cohortlens.operators.clean import latest_submissions
 from cohortlens.sources.csv import write_csv
 from cohortlens.sources.tables import fresh_output_dir, load_table
@@ -47,10 +47,28 @@ def stuck_history(spark: SparkSession, root: str) -> DataFrame:
     return history.stuck_history(_t(spark, root, "students"), _t(spark, root, "attempts"))
 
 
+def task_score_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.task_score_history(_t(spark, root, "attempts"))
+
+
 def finish_early_warning(spark: SparkSession, root: str) -> DataFrame:
     return warning.finish_early_warning(*(_t(spark, root, n) for n in ("progress_deltas", "mentor_contacts", "attempts", "tasks")))
 
 
+def mentor_call_list(spark: SparkSession, root: str) -> DataFrame:
+    return staff.mentor_call_list(
+        _t(spark, root, "students"), _t(spark, root, "tasks"), _attempts(spark, root), _t(spark, root, "staff"), _t(spark, root, "staff_contacts")
+    )
+
+
+def reviewer_directory(spark: SparkSession, root: str) -> DataFrame:
+    return staff.reviewer_directory(*(_t(spark, root, n) for n in ("staff", "course_staff", "staff_contacts")))
+
+
+def mentor_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    return staff.mentor_weekly_load(*(_t(spark, root, n) for n in ("staff", "course_staff", "staff_contacts")))
+
+
 def struggling_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     df = attention.struggling_students(_t(spark, root, "students"), _t(spark, root, "tasks"), _attempts(spark, root))
     return _published(spark, df, "struggling_students", "attention_to_this_students_1", out)

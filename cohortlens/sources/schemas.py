@@ -47,6 +47,13 @@ TEST_RESULTS = _schema(
     ("taken_at", TS),
 )
 TRACK_RATES = _schema(("segment", S), ("track", S), ("prior", D), ("likelihood", D))
+TASK_VERSIONS = _schema(("task_id", S), ("released_at", TS), ("change", S))
+STAFF = _schema(("staff_id", L), ("first_name", S), ("last_name", S), ("email", S))
+COURSE_STAFF = _schema(("staff_id", L), ("module_name", S), ("course_name", S), ("role", S))
+STAFF_CONTACTS = _schema(
+    ("contact_id", L), ("staff_id", L), ("user_id", S), ("module_name", S), ("course_name", S),
+    ("role", S), ("held_at", TS), ("work_rating", D),
+)
 
 SCHEMAS = {
     "students": STUDENTS,
@@ -58,4 +65,8 @@ SCHEMAS = {
     "communication_log": COMMUNICATION_LOG,
     "test_results": TEST_RESULTS,
     "track_rates": TRACK_RATES,
+    "task_versions": TASK_VERSIONS,
+    "staff": STAFF,
+    "course_staff": COURSE_STAFF,
+    "staff_contacts": STAFF_CONTACTS,
 }
