@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.clean import broadcast_if_small
+from cohortlens.sources.tables import shared_dir
 
 SQL_TEST = "sql_basics"
 TESTS = ("sql_basics", "python_basics", "statistics_basics")
@@ -130,7 +131,9 @@ def track_naive_bayes(test_results: DataFrame, tests: Sequence[str] = TESTS) ->
         F.col("label").alias("track"), "test_name", "outcome", "prior",
         ((F.coalesce("k", F.lit(0)) + 1) / (F.col("students") + len(OUTCOMES))).alias("likelihood"),
     )
-    scored = outcomes.join(broadcast_if_small(model), ["test_name", "outcome"]).groupBy("user_id", "track").agg(
+    # Counting and using the model would otherwise train it twice.
+    shared_dir(test_results.sparkSession)
+    scored = outcomes.join(broadcast_if_small(model.checkpoint()), ["test_name", "outcome"]).groupBy("user_id", "track").agg(
         (F.max("prior") * F.product("likelihood")).alias("score")
     )
     per_user = scored.groupBy("user_id").agg(

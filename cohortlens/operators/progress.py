@@ -52,22 +52,23 @@ def cumulative_progress(progress_deltas: DataFrame, order_by: str | Column = "ti
     )
 
 
-def weekly_panel(progress_deltas: DataFrame) -> DataFrame:
-    """Dense panel: one row per enrolment and term week, missing gains as 0.0.
+def weekly_panel(reports: DataFrame, value: str = "progress_delta") -> DataFrame:
+    """Dense panel: one row per enrolment and term week, missing values as 0.
+
+    ``reports`` has a row per reported week: progress_deltas, or mentor_contacts with
+    ``value`` "communication_freq".
 
     The reported weeks of an enrolment (at most one distinct row per week)
     are gathered per enrolment and looked up for each of the twelve weeks,
     so the panel needs one shuffle and no join.
     """
-    rows = progress_deltas.dropDuplicates()
-    reported = rows.groupBy(*ENROLMENT).agg(
-        F.collect_list(F.struct("timestamp", "progress_delta")).alias("reported")
-    )
+    rows = reports.dropDuplicates()
+    reported = rows.groupBy(*ENROLMENT).agg(F.collect_list(F.struct("timestamp", F.col(value).alias("value"))).alias("reported"))
     weeks = reported.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(TERM_WEEKS))))
     label = week_label("week")
-    gains = F.filter("reported", lambda r: (r["timestamp"] == label) & r["progress_delta"].isNotNull())
-    gain = F.aggregate(gains, F.lit(0.0), lambda acc, r: acc + r["progress_delta"])
-    return weeks.select(*ENROLMENT, label.alias("timestamp"), gain.alias("progress_delta"))
+    values = F.filter("reported", lambda r: (r["timestamp"] == label) & r["value"].isNotNull())
+    total = F.aggregate(values, F.lit(0).cast(reports.schema[value].dataType), lambda acc, r: acc + r["value"])
+    return weeks.select(*ENROLMENT, label.alias("timestamp"), total.alias(value))
 
 
 def clamp_metrics(df: DataFrame, lower: dict[str, float] | None = None, upper: dict[str, float] | None = None,

@@ -18,6 +18,8 @@ parameters are checkpointed each iteration to cut the lineage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,17 @@ def fit_rasch(attempts: DataFrame, iterations: int = 15, tolerance: float = 1e-3
 
     ``abilities``: user_id, ability. ``difficulties``: task_id, difficulty
     (logits, centred at 0). Stops early when no difficulty moves by more
-    than ``tolerance``.
+    than ``tolerance``, and warns if that never happened.
     """
+    return _fitted(_shared_pairs(attempts), iterations, tolerance)
+
+
+def _shared_pairs(attempts: DataFrame) -> DataFrame:
     shared_dir(attempts.sparkSession)
-    pairs = response_counts(attempts).repartition("user_id").checkpoint()
+    return response_counts(attempts).repartition("user_id").checkpoint()
+
+
+def _fitted(pairs: DataFrame, iterations: int, tolerance: float = 1e-3) -> tuple[DataFrame, DataFrame]:
     theta = pairs.select("user_id").distinct().withColumn("ability", F.lit(0.0))
     b = pairs.select("task_id").distinct().withColumn("difficulty", F.lit(0.0)).checkpoint()
     for _ in range(iterations):
@@ -82,8 +91,10 @@ def fit_rasch(attempts: DataFrame, iterations: int = 15, tolerance: float = 1e-3
         ).first()
         mean = mean or 0.0
         b = moved.withColumn("difficulty", F.col("difficulty") - F.lit(mean))
-        if top is not None and max(top - mean, mean - bottom) < tolerance:
+        if top is None or max(top - mean, mean - bottom) < tolerance:
             break
+    else:
+        warnings.warn(f"difficulties still moved by more than {tolerance} after {iterations} iterations", stacklevel=3)
     return theta, b
 
 
@@ -92,8 +103,8 @@ def task_difficulty_rasch(attempts: DataFrame, iterations: int = 15) -> DataFram
 
     The standard error is 1 / sqrt(information) at the fitted abilities.
     """
-    theta, b = fit_rasch(attempts, iterations)
-    pairs = response_counts(attempts)
+    pairs = _shared_pairs(attempts)
+    theta, b = _fitted(pairs, iterations)
     scored = pairs.join(broadcast_if_small(b), "task_id").join(theta, "user_id").withColumn(
         "p", _prob("ability", "difficulty")
     )

@@ -80,6 +80,7 @@ def selection_rollup(
     courses: DataFrame,
     modules: Sequence[str] | None = None,
     course_names: Sequence[str] | None = None,
+    users: Sequence[str] | None = None,
     by: Sequence[str] = ("module_name",),
     means: Sequence[str] = ("progress", "involvement", "feedback"),
     sums: Sequence[str] = (),
@@ -96,6 +97,8 @@ def selection_rollup(
         rows = rows.where(F.col("module_name").isin(*modules))
     if course_names is not None:
         rows = rows.where(F.col("course_name").isin(*course_names))
+    if users is not None:
+        rows = rows.where(F.col("user_id").isin(*users))
     rows = rows.dropDuplicates()
     names = {"feedback": "avg_feedback", "progress": "avg_progress", "involvement": "avg_involvement"}
     return rows.groupBy(*by).agg(

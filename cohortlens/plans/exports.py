@@ -117,8 +117,8 @@ def dashboard_datasets(tables: dict[str, DataFrame], resolved_attempts: DataFram
     s, t, c = tables["students"], tables["tasks"], tables["courses"]
     p, m, log = tables["progress_deltas"], tables["mentor_contacts"], tables["communication_log"]
     a = resolved_attempts
-    struggling = attention.struggling_students(s, t, a)
-    low = attention.low_involvement_students(s, c)
+    struggling = attention.struggling_students(s, t, a, ordered=False)
+    low = attention.low_involvement_students(s, c, ordered=False)
     slow = attention.slow_progress_students(s, p)
     datasets: dict[str, Callable[[], DataFrame]] = {
         "attention_list": lambda: attention.attention_list(struggling, low, slow),

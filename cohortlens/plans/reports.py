@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import attention, difficulty, history, prepare, probability, progress, quality, rasch, reports, sessions, staff, warning
+from cohortlens.operators import attention, difficulty, history, prepare, probability, progress, quality, rasch, reports, sessions, similar, staff, warning
 from cohortlens.operators.clean import latest_submissions
 from cohortlens.sources.csv import write_csv
 from cohortlens.sources.tables import fresh_output_dir, load_table
@@ -90,8 +90,8 @@ def slow_progress_students(spark: SparkSession, root: str) -> DataFrame:
 def attention_list(spark: SparkSession, root: str) -> DataFrame:
     students, tasks = _t(spark, root, "students"), _t(spark, root, "tasks")
     return attention.attention_list(
-        attention.struggling_students(students, tasks, _attempts(spark, root)),
-        attention.low_involvement_students(students, _t(spark, root, "courses")),
+        attention.struggling_students(students, tasks, _attempts(spark, root), ordered=False),
+        attention.low_involvement_students(students, _t(spark, root, "courses"), ordered=False),
         attention.slow_progress_students(students, _t(spark, root, "progress_deltas")),
     )
 
@@ -290,6 +290,10 @@ def cohort_progress_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.cohort_progress_summary(_t(spark, root, "students"), _t(spark, root, "courses"))
 
 
+def similar_requests(spark: SparkSession, root: str) -> DataFrame:
+    return similar.similar_requests(_t(spark, root, "communication_log"))
+
+
 def repeated_requests(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeated_requests(_t(spark, root, "students"), _t(spark, root, "communication_log"))
 

@@ -120,3 +120,81 @@ def test_repeated_requests_count_distinct_send_times(spark):
     rows = reports.repeated_requests(names, log).collect()
     assert [(r.user_id, r.student_name, r.topic, r.times_sent) for r in rows] == [("U1", "Ada One", "how do i submit?", 2)]
     assert rows[0].last_sent_at - rows[0].first_sent_at == timedelta(days=1)
+
+
+def test_measures_are_capped_and_truncated(spark):
+    frame = spark.createDataFrame([(1.7, -2.9), (9.2, 0.4), (None, None)], "level double, count double")
+    rows = progress.clamp_metrics(frame, lower={"count": -2.0}, upper={"level": 5.0}, truncate=("count",)).collect()
+    assert [tuple(r) for r in rows] == [(1.7, -2), (5.0, 0), (None, None)]
+
+
+def test_the_panel_also_completes_mentor_meetings(spark):
+    from cohortlens.sources.schemas import MENTOR_CONTACTS
+
+    met = spark.createDataFrame([("U1", "M1", "C1", "Week 2", 3), ("U1", "M1", "C1", "Week 2", 3)], MENTOR_CONTACTS)
+    rows = progress.weekly_panel(met, "communication_freq").collect()
+    assert {r.timestamp: r.communication_freq for r in rows} == {f"Week {w}": 3 if w == 2 else 0 for w in range(1, 13)}
+
+
+def test_levels_of_chosen_students(spark):
+    from builders import courses
+
+    from cohortlens.operators import reports
+
+    rows = [("U1", "M1", "C1", 0.2, None, None), ("U1", "M1", "C2", 0.4, None, None), ("U2", "M1", "C1", 1.0, None, None)]
+    (row,) = reports.selection_rollup(courses(spark, rows), users=["U1"]).collect()
+    assert (round(row.avg_progress, 6), row.enrolments) == (0.3, 2)
+
+
+def test_attention_list_is_not_sorted_on_the_way(spark, data_dir):
+    from cohortlens.plans import reports as jobs
+
+    plan = jobs.attention_list(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+
+
+def test_approximate_figures_are_close_to_exact_ones(spark, data_dir):
+    from compare import duck
+
+    from cohortlens.operators import measures
+    from cohortlens.plans import reports as jobs
+
+    root = str(data_dir / "sf0.1")
+    con = duck(root)
+    exact = {r[:3]: r[4] for r in con.execute(measures.ACTIVE_STUDENTS_BY_SELECTION_SQL).fetchall() if r[1] and r[2] == r[3] and 1 <= r[2] <= 12}
+    got = {tuple(r)[:3]: r[3] for r in jobs.approx_active_students(spark, root).collect()}
+    assert got.keys() == exact.keys() and sum(abs(got[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.95 * len(exact)
+
+    # Each approximate quantile lies between the exact ones a hundredth of the ranks below and above.
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.clean import latest_submissions
+    from cohortlens.sources.tables import load_tables
+
+    catalogue, log = load_tables(spark, root, "tasks", "attempts")
+    tried = latest_submissions(log)
+    for job, values, column, shares in (
+        (jobs.approx_complexity_quantiles, difficulty.task_complexity(tried), "complexity", {"q25": 0.25, "q50": 0.5, "q75": 0.75}),
+        (jobs.approx_time_to_solve_quantiles, difficulty.solve_times(tried), "seconds", {"p50": 0.5, "p90": 0.9}),
+    ):
+        bounds = [F.percentile(column, share + side).alias(f"{name}{side}") for name, share in shares.items() for side in (-0.01, 0.01)]
+        courses = ["module_name", "course_name"]
+        exact = values.join(catalogue, "task_id").groupBy(*courses).agg(*bounds)
+        rows = job(spark, root).join(exact, courses).collect()
+        assert len(rows) == 12 and all(r[f"{name}-0.01"] <= r[name] <= r[f"{name}0.01"] for r in rows for name in shares)
+
+
+def test_a_common_question_is_found_under_pasted_output(spark):
+    from datetime import timedelta
+
+    from builders import T0
+
+    from cohortlens.operators.similar import similar_requests
+    from cohortlens.sources.schemas import COMMUNICATION_LOG
+
+    # Made-up request texts for the test.
+    common, shorter = "how do I install the course package on windows", "how do I install the package"
+    texts = [common] * 3 + [shorter] * 2 + ["on Windows how do I install the course  package\nTraceback line 1 error", "how do I install something else", "the the the the the"]
+    log = spark.createDataFrame([("U1", None, None, t, T0 + timedelta(minutes=i)) for i, t in enumerate(texts)], COMMUNICATION_LOG)
+    got = {r.topic: r.common_topic for r in similar_requests(log.union(log)).collect()}
+    assert {k[:12]: v for k, v in got.items() if v != k} == {"on windows h": common.lower()}
