@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.llm.tables import corpus
 
@@ -89,7 +90,7 @@ class Model:
         return np.zeros(len(self.languages))
 
 
-def predictor(learned: Any) -> Callable:
+def predictor(learned: Any, kept: list[str]) -> Callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*learned.value)
         languages = model.languages
@@ -114,8 +115,8 @@ def predictor(learned: Any) -> Callable:
                 out.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
             predicted, certainty = zip(*out, strict=True) if out else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(predicted, pa.string()), pa.array(certainty, pa.float64())],
-                [*batch.schema.names[:-1], "lang_pred", "score"],
+                [*map(batch.column, kept), pa.array(predicted, pa.string()), pa.array(certainty, pa.float64())],
+                [*kept, "lang_pred", "score"],
             )
 
     return predict
@@ -137,15 +138,17 @@ def trained(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     return Model.learned([tuple(r) for r in counts.withColumn("place", place).where(F.col("place") <= KEPT_PARTS).drop("place").collect()])
 
 
-def identified(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred and score (the winner's share of the likelihood) of every whole text.
+def identified(docs: DataFrame, model: Model, kept: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """lang_pred and score (the winner's share of the likelihood) of every whole text, after the ``kept`` columns.
 
-    docs has doc_id and text; other columns are ignored. A text that is null or
+    docs has text and the kept columns; others are ignored. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model learned
     from none. Ids may be null or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.rows, model.scores))
-    return docs.select("doc_id", "text").mapInArrow(predictor(shared), "doc_id long, lang_pred string, score double")
+    rows = docs.select(*dict.fromkeys([*kept, "text"]))
+    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(predictor(shared, list(kept)), schema)
 
 
 def held_out(doc_id: Column) -> Column:

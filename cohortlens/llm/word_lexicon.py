@@ -33,8 +33,10 @@ VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: How many of the corpus's most frequent words the lexicon holds.
 LEXICON_WORDS = 100_000
-#: How many words a worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+#: About how many bytes of words with their ids and decoded texts a worker remembers.
+REMEMBERED_BYTES = 48 << 20
+#: Bytes that a remembered word takes beside its characters.
+WORD_OVERHEAD = 300
 
 #: The pieces that a text in lower case is cut into, in full and for Latin letters alone.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -237,25 +239,28 @@ def coder(definition: Any, lexicon: Any) -> Callable:
         bpe, automaton = WordBPE(definition.value), mapped(lexicon.value)
         ids_of: dict[str, str] = {}
         text_of: dict[str, str] = {}
+        held = 0
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             out = []
             for lo in range(0, len(batch), 256):
                 parts = [bpe.parts(t or "") for t in batch.column("text").slice(lo, 256).to_pylist()]
-                if len(ids_of) > REMEMBERED_WORDS:
+                if held > REMEMBERED_BYTES:
                     ids_of.clear()
                     text_of.clear()
+                    held = 0
                 new = [*set(chain.from_iterable(parts)).difference(ids_of)]
                 for word, ids in zip(new, looked_up(automaton, new), strict=True):
                     ids = bpe.merge(word) if ids is None else ids
                     ids_of[word] = " ".join(map(str, ids))
                     text_of[word] = bpe.decode(ids)
+                    held += WORD_OVERHEAD + len(word) + len(ids_of[word]) + len(text_of[word])
                 for own in parts:
                     ids_text = " ".join([ids_of[w] for w in own])
-                    out.append((ids_text.count(" ") + 1 if own else 0, ids_text, " ".join([text_of[w] for w in own])))
+                    out.append((ids_text.count(" ") + 1 if own else 0, digest(ids_text), digest(" ".join([text_of[w] for w in own]))))
             n, ids, decoded = zip(*out, strict=True) if out else ((),) * 3
-            digest = lambda texts: pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(n, pa.int64()), digest(ids), digest(decoded)],
+                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                 [*batch.schema.names[:-1], "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
