@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps, with
 the columns of the documents table; the last returns token digests. Between
 stages the documents are written as Parquet and read again, so a failed stage
-resumes from the one before.
+resumes from the one before. Every row is judged by itself, also where ids are
+null or repeated, and an empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -22,35 +23,50 @@ from cohortlens.llm.word_lexicon import VOCABULARY, encoded
 
 #: Least certainty of a document's language.
 CERTAIN = 0.5
+#: Holds a row's number while a stage joins its verdicts to the documents.
+ROW = "row number"
+SPANS = "places of secrets"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in place of doc_id, which can be null or repeated.
+
+    The numbers follow the rows' order in their files, so every reading of the same
+    files gives the same ones.
+    """
+    return docs.withColumn("doc_id", F.monotonically_increasing_id())
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is certain; ``lang`` keeps the label they came with."""
-    found = identified(docs, trained(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= CERTAIN))
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = identified(rows, trained(docs), ("document",))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= CERTAIN)).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
-    kept = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the first document of each class of near-duplicates; a repeated row is a duplicate too."""
+    rows = numbered(docs)
+    others = near_duplicates(rows).where("doc_id <> class_id").select(F.col("doc_id").alias(ROW))
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).join(others, ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = leaked_items(docs, corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = leaked_items(numbered(docs), corpus(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret in a text by the word SECRET; all documents stay."""
-    found = secrets(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    found = secrets(numbered(docs)).groupBy(F.col("doc_id").alias(ROW)).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias(SPANS))
     redacted = F.expr(
-        "aggregate(spans, struct('' as done, 0 as at), "
+        f"aggregate(`{SPANS}`, struct('' as done, 0 as at), "
         "(a, s) -> struct(concat(a.done, substring(text, a.at + 1, s.start - a.at), 'SECRET') as done, s.end as at), "
         "a -> concat(a.done, substring(text, a.at + 1)))"
     )
-    clean = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted))
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id()).join(found, ROW, "left")
+    clean = rows.withColumn("text", F.when(F.col(SPANS).isNull(), F.col("text")).otherwise(redacted))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
