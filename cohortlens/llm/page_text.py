@@ -9,7 +9,9 @@ holds such a line is kept whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -23,12 +25,16 @@ OUTSIDE = {
     "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title", "menu", "dialog",
     "button", "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video",
 }
-#: Words in an element's class, id or role that name what is not main text.
-NAMED_OUTSIDE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|adbox|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscribe|signup"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|complementary|contentinfo|related|recommended|share|sharing|social"
-    r"|comments?|disqus|replies|search|login)(?![a-z])"
-)
+#: Words that, alone as an element's class, id or role, say that it is not main text.
+NAMED_OUTSIDE = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adbox", "sponsor", "sponsored", "sponsors", "promo", "promos", "promotion",
+    "banner", "cookie", "cookies", "consent", "notice", "notices", "gdpr", "popup", "modal", "newsletter", "subscribe", "signup", "nav", "navbar",
+    "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "sidebar", "complementary", "contentinfo", "related",
+    "recommended", "share", "sharing", "social", "comment", "comments", "disqus", "replies", "search", "login",
+}
+#: Words that can stand beside those in a name without changing what it says.
+PLACES = {"site", "page", "main", "global", "top", "bottom", "left", "right", "primary", "secondary", "bar", "box", "block", "list", "links", "slot", "area", "unit", "wrapper", "container"}
+WORD_OF_NAME = re.compile(r"[a-z]+")
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section", "summary",
@@ -55,30 +61,45 @@ ENDED_BY = {
 }
 
 
+@lru_cache(maxsize=10_000)
+def says_outside(name: str) -> bool:
+    """Whether a class, id or role names something other than main text, by all its words.
+
+    So ``site-header`` does, and ``share-price``, ``entry-header`` and ``has-sidebar`` don't.
+    """
+    words = set(WORD_OF_NAME.findall(name))
+    return bool(words & NAMED_OUTSIDE) and words <= NAMED_OUTSIDE | PLACES
+
+
 class Lines(HTMLParser):
-    """Collects a page's lines: text, tags met, region, and whether an article or main element holds it."""
+    """Collects a page's lines: text, tags met, and region."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
         self.region = self.regions = 0
         self.open: list[tuple[str, int]] = []
         self.content = 0
         self.elements: list[str] = []
+        #: How often each tag is among the open elements, and among the open regions.
+        self.held, self.held_regions = Counter(), Counter()
         self.outside = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.region, self.content > 0))
+            self.lines.append((text, self.tags, self.region))
             self.tags = 0
         self.text = []
 
     def end_elements(self, tags: set[str], shields: set[str]) -> None:
         """End the innermost open element of ``tags`` and all in it, unless one of ``shields`` is between."""
-        for at in range(len(self.elements) - 1, -1, -1):
+        at = len(self.elements) if any(self.held[t] for t in tags) else 0
+        while at:
+            at -= 1
             if self.elements[at] in tags:
+                self.held.subtract(self.elements[at:])
                 del self.elements[at:]
                 break
             if self.elements[at] in shields:
@@ -95,10 +116,11 @@ class Lines(HTMLParser):
             self.end_elements(*ENDED_BY[tag])
         if tag not in VOID and (self.outside or tag in BLOCKS or tag in OUTSIDE or self.named_outside(attrs)):
             self.elements.append(tag)
+            self.held[tag] += 1
         if self.outside:
             return
         self.tags += 1
-        if tag in OUTSIDE or tag == "header" and not self.content or tag not in ("html", "body", *CONTENT) and self.named_outside(attrs):
+        if tag in OUTSIDE or tag == "header" and not self.content or tag not in ("html", "body", "main") and self.named_outside(attrs):
             self.end_line()
             if tag not in VOID:
                 self.outside = len(self.elements)
@@ -108,6 +130,7 @@ class Lines(HTMLParser):
             self.end_line()
             if tag in REGIONS:
                 self.open.append((tag, self.region))
+                self.held_regions[tag] += 1
                 self.regions += 1
                 self.region = self.regions
                 self.content += tag in CONTENT
@@ -116,7 +139,7 @@ class Lines(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def named_outside(self, attrs: list[tuple[str, str | None]]) -> bool:
-        return any(k in ("class", "id", "role") and v and NAMED_OUTSIDE.search(v.lower()) for k, v in attrs)
+        return any(k in ("class", "id", "role") and v and any(map(says_outside, v.lower().split())) for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         own = self.outside and tag == self.elements[self.outside - 1]
@@ -126,9 +149,10 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if any(t == tag for t, _ in self.open):
+            if self.held_regions[tag]:
                 while self.open:
                     closed, self.region = self.open.pop()
+                    self.held_regions[closed] -= 1
                     self.content -= closed in CONTENT
                     if closed == tag:
                         break
@@ -150,24 +174,21 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The blocks of the page's content regions, two line feeds between them.
 
-    Where the page marks its article or main part, only that part counts and
-    all of it is kept. Else a region is content if one of its lines has a
-    smoothed text-to-tag ratio above both half the page's mean and its standard
-    deviation's share of it.
+    A region is content if one of its lines has a smoothed text-to-tag ratio of at
+    least the page's mean or, where that is lower, the larger of the ratios' standard
+    deviation and half the mean.
     """
     parser = Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(marked for *_, marked in lines):
-        return "\n\n".join(text for text, _, _, marked in lines if marked)
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]), sigma)
+    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _ in lines]), sigma)
     threshold = min(ratios.mean(), max(ratios.std(), ratios.mean() / 2))
-    kept = {region for (_, _, region, _), ratio in zip(lines, ratios, strict=True) if ratio >= threshold}
-    return "\n\n".join(text for text, _, region, _ in lines if region in kept)
+    kept = {region for (_, _, region), ratio in zip(lines, ratios, strict=True) if ratio >= threshold}
+    return "\n\n".join(text for text, _, region in lines if region in kept)
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -249,3 +249,30 @@ def test_neighbours_match_brute_force(spark, shard_rows):
         best = np.lexsort((np.arange(len(score)), -score))[:5]
         assert [v for v, _ in found] == best.tolist()
         assert np.allclose([s for _, s in found], score[best], atol=1e-12)
+
+
+STORY = "The ferry crosses the sound twice a day, in the morning with the post and in the evening with those who work in town."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<div class="nav">Home</div><div class="content has-sidebar"><p>{STORY}</p></div>', STORY),
+        (f'<article><header class="entry-header"><h1>Ferry</h1></header><p>{STORY}</p></article>', f"Ferry\n\n{STORY}"),
+        (f'<article><h2 class="section-header">Ferry</h2><p>{STORY}</p></article>', f"Ferry\n\n{STORY}"),
+        (f'<article><p>{STORY}</p><p class="share-price">Up by two.</p></article>', f"{STORY}\n\nUp by two."),
+        (f'<article><a href="1">More</a></article><div><p>{STORY}</p><p>{STORY}</p></div>', f"{STORY}\n\n{STORY}"),
+        (f'<article><p>{STORY}</p></article><article class="comment"><p>{STORY} First!</p></article>', STORY),
+        (f'<div id="site-header">Home</div><div class="cookie-notice">{STORY}</div><article><p>{STORY}</p></article>', STORY),
+    ],
+)
+def test_names_and_ratios_choose_the_article(page, text):
+    assert main_text(page) == text
+
+
+def test_deeply_nested_pages_take_no_longer_a_tag():
+    import time
+
+    start = time.process_time()
+    assert main_text("<div><span>" * 100_000 + STORY + "</section></div>" * 50_000) == STORY
+    assert time.process_time() - start < 20
