@@ -61,25 +61,38 @@ def occurrences(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     windows = rolling(hashes, length)
     whole = np.flatnonzero(row[: len(windows)] == row[length - 1 :]) if len(windows) else np.empty(0, int)
     _, group, counts = np.unique(windows[whole], return_inverse=True, return_counts=True)
-    recurring = whole[counts[group] > 1]
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    if len(distinct) > LETTERS:
-        raise ValueError("a shard holds more distinct words than an automaton has letters")
-    if not len(recurring):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    text = spelled(numbers)
+    again = counts[group] > 1
+    found, todo = [], [(whole[again], group[again])] if again.any() else []
+    while todo:
+        at, window = todo.pop()
+        edges = np.bincount(at, minlength=len(hashes) + 1) - np.bincount(at + length, minlength=len(hashes) + 1)
+        covered = np.cumsum(edges)[:-1] > 0
+        distinct = np.unique(hashes[covered])
+        if len(distinct) >= LETTERS:
+            # Too many words for one automaton: search for half of the windows at a time.
+            low = window <= (window.min() + window.max()) // 2
+            todo += [(at[low], window[low]), (at[~low], window[~low])]
+            continue
+        # Words of no recurring window share one letter, which no phrase has.
+        numbers = np.full(len(hashes), len(distinct))
+        numbers[covered] = np.searchsorted(distinct, hashes[covered])
+        found += located(spelled(numbers), at, keys[row[at]], length)
+    places, docs = np.array([f[0] for f in found], np.int64), np.array([f[1] for f in found], np.int64)
+    own = row[places]
+    # The texts lie end to end, so a phrase may also be found across two of them.
+    earlier = (docs < keys[own]) & (own == row[places + length - 1])
+    return keys[own][earlier], (starts[own] + places - offsets[own])[earlier]
+
+
+def located(text: str, at: np.ndarray, docs: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Where the phrases that start ``at`` these words occur in ``text``, with the first document of each."""
     automaton = ahocorasick.Automaton()
-    for at, doc in zip(recurring.tolist(), keys[row[recurring]].tolist(), strict=True):
-        phrase = text[at : at + length]
+    for start, doc in zip(at.tolist(), docs.tolist(), strict=True):
+        phrase = text[start : start + length]
         if doc < automaton.get(phrase, doc + 1):
             automaton.add_word(phrase, doc)
     automaton.make_automaton()
-    found = []
-    for r in np.unique(row[recurring]).tolist():
-        doc, lo = int(keys[r]), int(offsets[r])
-        found += [(doc, int(starts[r]) + end + 1 - length) for end, first in automaton.iter(text[lo : int(offsets[r + 1])]) if first < doc]
-    doc, start = zip(*found, strict=True) if found else ((), ())
-    return np.array(doc, np.int64), np.array(start, np.int64)
+    return [(end + 1 - length, first) for end, first in automaton.iter(text)]
 
 
 def searcher(length: int) -> Callable:

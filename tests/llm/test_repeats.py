@@ -6,8 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cohortlens.llm import phrase_automata
 from cohortlens.llm.phrase_automata import without_recurring_passages
 from cohortlens.llm.run_length_index import RunLengthIndex, without_repeated_strings
 
@@ -97,3 +99,17 @@ def test_index_walk_recovers_equal_windows():
     assert all(len(g) == 1 for g in windows.values())
     assert len(set.union(*windows.values())) == len(windows)
     assert len(index.run_start) < index.size / 2
+
+
+def test_more_different_words_than_letters(monkeypatch):
+    """A shard with too many words for one automaton gives the same places as a search window by window."""
+    rng = random.Random(3)
+    passages = [[f"w{i}x{j}" for j in range(30)] for i in range(12)]
+    texts = [sum(rng.sample(passages, 3), [f"own{d}"]) for d in range(20)]
+    table = pa.table({"doc_key": pa.array(range(20), pa.int64()), "start": pa.array([7] * 20, pa.int32()), "snippet": [" ".join(t) for t in texts]})
+    windows = [{tuple(t[i : i + 10]) for i in range(len(t) - 9)} for t in texts]
+    expected = sorted((d, 7 + i) for d, t in enumerate(texts) for i in range(len(t) - 9) if any(tuple(t[i : i + 10]) in w for w in windows[:d]))
+    for letters in (phrase_automata.LETTERS, 40):
+        monkeypatch.setattr(phrase_automata, "LETTERS", letters)
+        doc, start = phrase_automata.occurrences(table, 10)
+        assert sorted(zip(doc.tolist(), start.tolist(), strict=True)) == expected
