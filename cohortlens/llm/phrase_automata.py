@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.numeric import rolling, utf8, words
-from cohortlens.llm.run_length_index import runs_of, spans_of
-from cohortlens.llm.stretches import by_anchor, shared_stretches
+from cohortlens.llm.run_length_index import spans_of
+from cohortlens.llm.stretches import CROWD, repeated_runs, shared_stretches
 from cohortlens.llm.tables import corpus, keyed_texts, original_id, written
 
 WINDOW = 50
@@ -29,20 +29,8 @@ ANCHOR = 8
 LETTERS = 0x10FFFF - 0x800
 
 
-def cutter(length: int) -> Callable:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_key", "text", "wanted")), strict=True):
-                own = text.encode().split()
-                rows += [(w["anchor"], key, w["start"], b" ".join(own[w["start"] : w["start"] + w["n"] - 1 + length])) for w in wanted]
-            anchor, doc, start, snippet = zip(*rows, strict=True) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(snippet, pa.binary()).cast(pa.string())],
-                ["anchor", "doc_key", "start", "snippet"],
-            )
-
-    return cut
+def split(text: str) -> list[bytes]:
+    return text.encode().split()
 
 
 def spelled(numbers: np.ndarray) -> str:
@@ -95,21 +83,12 @@ def located(text: str, at: np.ndarray, docs: np.ndarray, length: int) -> list[tu
     return [(end + 1 - length, first) for end, first in automaton.iter(text)]
 
 
-def searcher(length: int) -> Callable:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in by_anchor(batches):
-            if len(table):
-                yield runs_of(*occurrences(table, length))
-
-    return search
-
-
 def remover(length: int) -> Callable:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, marks in zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist(), strict=True):
-                own, kept, at = text.encode().split(), [], 0
+                own, kept, at = split(text), [], 0
                 for start, end in spans_of(marks, length):
                     kept += own[at:start]
                     at = end
@@ -126,7 +105,7 @@ def remover(length: int) -> Callable:
     return remove
 
 
-def without_recurring_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame:
+def without_recurring_passages(docs: DataFrame, length: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """Remove every word in a run of ``length`` words that an earlier document also has.
 
     docs has doc_id and text; other columns are ignored. Words are parted by
@@ -138,12 +117,8 @@ def without_recurring_passages(docs: DataFrame, length: int = WINDOW) -> DataFra
     empty result.
     """
     texts = keyed_texts(docs)
-    shared = written(shared_stretches(texts, "word", length, min(ANCHOR, length // 2), False), "recurring-passages")
-    wanted = shared.where("not copied").groupBy("doc_key").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
-    snippets = texts.join(wanted, "doc_key").mapInArrow(cutter(length), "anchor long, doc_key long, start int, snippet string")
-    found = snippets.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searcher(length), "doc_key long, start int, n int")
-    marks = shared.where("copied").select("doc_key", "start", "n").unionByName(found)
-    marks = marks.groupBy("doc_key").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    shared = written(shared_stretches(texts, "word", length, min(ANCHOR, length // 2), False, crowd), "recurring-passages")
+    marks = repeated_runs(texts, shared, split, b" ".join, length, lambda table: occurrences(table, length), False)
     result = texts.join(marks, "doc_key", "left").mapInArrow(
         remover(length), "doc_key long, n_words long, n_removed long, kept_sha256 string, kept string"
     )

@@ -2,10 +2,10 @@
 
 Sampled anchors (``stretches``) settle whole copies and find the few stretches
 of text that may repeat in part. Those are gathered by anchor and indexed: a
-Burrows-Wheeler transform kept as its runs, with the text position of each
-run's last row. The text is streamed back out of the index from the sampled
-rows, which gives every window's row and with it the interval of windows that
-match it over the whole length.
+Burrows-Wheeler transform kept as its runs, with the text positions of each
+run's ends. The text is streamed back out of the index from these samples, which
+gives every position its row and its matching statistic, the length of its match
+with the row before. Long matches mark what repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stretches import by_anchor, shared_stretches
+from cohortlens.llm.stretches import CROWD, repeated_runs, shared_stretches
 from cohortlens.llm.tables import corpus, keyed_texts, original_id, written
 
 WINDOW = 100
@@ -36,19 +36,21 @@ def dense_ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
 class RunLengthIndex:
     """The transform of several texts as runs, with sampled run ends.
 
-    ``interval`` holds the first row of each group of suffixes that agree on
-    the first ``length`` bytes.
+    Rows are the suffixes in order. A run's first row keeps its text position
+    (``head_position``) and how many bytes it shares with the last row of the
+    run before (``head_match``); a run's last row keeps its text position too.
     """
 
     run_start: np.ndarray
     run_target: np.ndarray
+    head_position: np.ndarray
+    head_match: np.ndarray
     sample_row: np.ndarray
     sample_position: np.ndarray
-    interval: np.ndarray
     size: int
 
     @classmethod
-    def build(cls, data: np.ndarray, offsets: np.ndarray, length: int) -> RunLengthIndex:
+    def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
         """Index texts given end to end; each gets a terminator that sorts first."""
         counts = np.diff(offsets)
         text = np.zeros(len(data) + len(counts), np.uint8)
@@ -61,41 +63,37 @@ class RunLengthIndex:
             moved[left <= step] = 0
             return moved
 
-        keys, depth, agreeing = text.astype(np.uint64), 1, None
+        keys, depth = text.astype(np.uint64), 1
         while depth < 8:
             keys = keys << np.uint64(8 * depth) | following(keys, depth)
             depth *= 2
-        longest = int(left.max())
+        eight, longest = keys, int(left.max())
         while True:
             order = np.argsort(keys, kind="stable")
-            ranks = dense_ranks(keys, order)
-            if depth <= length < 2 * depth:
-                agreeing = ranks << np.uint64(32) | following(ranks, length - depth)
-            if depth >= longest and depth > length // 2:
+            if depth >= longest:
                 break
+            ranks = dense_ranks(keys, order)
             keys = ranks << np.uint64(32) | following(ranks, min(depth, len(text)))
             depth *= 2
         last_byte = text[order - 1]
-        start = np.flatnonzero(np.concatenate([[True], last_byte[1:] != last_byte[:-1]]))
+        # Texts begin in runs of their own, as what precedes them is no text.
+        start = np.flatnonzero(np.concatenate([[True], (last_byte[1:] != last_byte[:-1]) | (last_byte[1:] == 0)]))
         sizes = np.diff(np.append(start, len(text)))
         by_byte = np.argsort(last_byte[start], kind="stable")
         target = np.empty(len(start), np.int64)
         target[by_byte] = np.cumsum(sizes[by_byte]) - sizes[by_byte]
         sampled = np.union1d(start + sizes - 1, np.arange(len(counts)))
-        groups = agreeing[order]
-        interval = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        return cls(start, target, sampled, order[sampled], interval, len(text))
+        match = common_prefixes(eight, left, order[start], order[start - 1])
+        match[0] = 0
+        return cls(start, target, order[start], match, sampled, order[sampled], len(text))
 
     def previous(self, rows: np.ndarray) -> np.ndarray:
         """Rows of the suffixes that start one byte earlier."""
         run = np.searchsorted(self.run_start, rows, "right") - 1
         return self.run_target[run] + rows - self.run_start[run]
 
-    def matches(self) -> np.ndarray:
-        """For each text position, its interval: equal numbers mean equal windows.
-
-        All stretches between two sampled positions are read backwards at once.
-        """
+    def rows(self) -> np.ndarray:
+        """The row of each text position: all stretches between two samples are read backwards at once."""
         by_position = np.argsort(self.sample_position)
         position, rows = self.sample_position[by_position], self.sample_row[by_position]
         steps = np.diff(position, prepend=-1)
@@ -104,7 +102,39 @@ class RunLengthIndex:
             row_of[position] = rows
             on = steps > 1
             position, steps, rows = position[on] - 1, steps[on] - 1, self.previous(rows[on])
-        return np.searchsorted(self.interval, row_of, "right")
+        return row_of
+
+    def matching_statistics(self) -> np.ndarray:
+        """How many bytes from each text position on also stand where the row before it starts.
+
+        Inside a run the row before moves along with the text, so from one run's
+        head to the next the match only loses a byte at each step.
+        """
+        by_position = np.argsort(self.head_position)
+        heads, match = self.head_position[by_position], self.head_match[by_position]
+        places = np.arange(self.size)
+        head = np.searchsorted(heads, places, "right") - 1
+        return match[head] - (places - heads[head])
+
+    def matches(self, length: int) -> np.ndarray:
+        """A number for each text position: equal numbers mean a match over ``length`` bytes."""
+        row_of = self.rows()
+        parted = np.empty(self.size, np.int64)
+        parted[row_of] = self.matching_statistics() < length
+        return np.cumsum(parted)[row_of]
+
+
+def common_prefixes(eight: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bytes that the suffixes at ``a`` and ``b`` share before a text ends; ``eight`` has the next eight bytes of each place."""
+    most = np.minimum(left[a], left[b]) - 1
+    shared, live = np.zeros(len(a), np.int64), np.flatnonzero(most > 0)
+    while len(live):
+        differing = eight[a[live] + shared[live]] ^ eight[b[live] + shared[live]]
+        # The first byte is the highest one.
+        equal = (differing[:, None] < np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)).sum(axis=1) + (differing == 0)
+        shared[live] += equal
+        live = live[(equal == 8) & (shared[live] < most[live])]
+    return np.minimum(shared, most)
 
 
 def repeated_windows(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +145,7 @@ def repeated_windows(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarr
     offsets = np.frombuffer(snippets.buffers()[1], np.int64)[snippets.offset : snippets.offset + len(snippets) + 1]
     data = np.frombuffer(snippets.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     counts = np.diff(offsets)
-    interval = RunLengthIndex.build(data, offsets - offsets[0], length).matches()
+    interval = RunLengthIndex.build(data, offsets - offsets[0]).matches(length)
     text = np.repeat(np.arange(len(counts)), counts + 1)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(counts + 1) - counts - 1, counts + 1)
     whole = inside <= counts[text] - length
@@ -129,40 +159,6 @@ def repeated_windows(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarr
     return doc[later], start[later]
 
 
-def runs_of(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """Consecutive window starts of one document as (doc_key, start, n)."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    heads = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])[: len(doc)])
-    n = start[np.append(heads[1:], len(doc)) - 1] - start[heads] + 1 if len(doc) else start
-    return pa.RecordBatch.from_arrays([pa.array(doc[heads]), pa.array(start[heads].astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_key", "start", "n"])
-
-
-def cutter(length: int) -> Callable:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_key", "text", "wanted")), strict=True):
-                data = text.encode()
-                rows += [(w["anchor"], key, w["start"], data[w["start"] : w["start"] + w["n"] - 1 + length]) for w in wanted]
-            anchor, doc, start, snippet = zip(*rows, strict=True) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(snippet, pa.binary())],
-                ["anchor", "doc_key", "start", "snippet"],
-            )
-
-    return cut
-
-
-def searcher(length: int) -> Callable:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in by_anchor(batches):
-            if len(table):
-                yield runs_of(*repeated_windows(table, length))
-
-    return search
-
-
 def spans_of(marks: list[dict] | None, length: int) -> list[tuple[int, int]]:
     """Maximal covered ranges of tokens, from runs of window starts."""
     spans: list[list[int]] = []
@@ -196,7 +192,7 @@ def remover(length: int) -> Callable:
     return remove
 
 
-def without_repeated_strings(docs: DataFrame, length: int = WINDOW) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, length: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     docs has doc_id and text; other columns are ignored. Earlier means a smaller
@@ -208,12 +204,8 @@ def without_repeated_strings(docs: DataFrame, length: int = WINDOW) -> DataFrame
     each other. An empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    shared = written(shared_stretches(texts, "byte", length, min(ANCHOR, length // 2), True), "repeated-strings")
-    wanted = shared.where("not copied").groupBy("doc_key").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
-    snippets = texts.join(wanted, "doc_key").mapInArrow(cutter(length), "anchor long, doc_key long, start int, snippet binary")
-    found = snippets.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searcher(length), "doc_key long, start int, n int")
-    marks = shared.where("copied").select("doc_key", "start", "n").unionByName(found)
-    marks = marks.groupBy("doc_key").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    shared = written(shared_stretches(texts, "byte", length, min(ANCHOR, length // 2), True, crowd), "repeated-strings")
+    marks = repeated_runs(texts, shared, str.encode, bytes, length, lambda table: repeated_windows(table, length), True)
     result = texts.join(marks, "doc_key", "left").mapInArrow(
         remover(length), "doc_key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import phrase_automata
-from cohortlens.llm.phrase_automata import without_recurring_passages
+from cohortlens.llm.phrase_automata import split, without_recurring_passages
 from cohortlens.llm.run_length_index import RunLengthIndex, without_repeated_strings
+from cohortlens.llm.stretches import CROWD, SNIPPET, cutter, shared_stretches
+from cohortlens.llm.tables import keyed_texts
 
 SCHEMA = "doc_id long, text string, anchor string, marks int"
 
@@ -54,10 +58,10 @@ def removed(rows, tokens, length, within):
         yield i, own, gone
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_strings_match_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "crowd"), [(1, CROWD), (2, CROWD), (1, 1)])
+def test_repeated_strings_match_brute_force(spark, seed, crowd):
     rows = made_up_texts(seed)
-    got = {r.doc_id: r for r in without_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    got = {r.doc_id: r for r in without_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(5), crowd=crowd).collect()}
     assert len(got) == len(rows)
     for i, own, gone in removed(rows, str.encode, 100, True):
         kept = bytes(b for b, g in zip(own, gone, strict=True) if not g)
@@ -66,10 +70,10 @@ def test_repeated_strings_match_brute_force(spark, seed):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_recurring_passages_match_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "crowd"), [(3, CROWD), (4, CROWD), (3, 1)])
+def test_recurring_passages_match_brute_force(spark, seed, crowd):
     rows = made_up_texts(seed)
-    got = {r.doc_id: r for r in without_recurring_passages(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    got = {r.doc_id: r for r in without_recurring_passages(spark.createDataFrame(rows, SCHEMA).repartition(5), crowd=crowd).collect()}
     assert len(got) == len(rows)
     for i, own, gone in removed(rows, lambda t: t.encode().split(), 50, False):
         kept = b" ".join(w for w, g in zip(own, gone, strict=True) if not g)
@@ -89,8 +93,8 @@ def test_odd_tables(spark, remove):
 def test_index_walk_recovers_equal_windows():
     texts = [b"abracadabra" * 9, b"xxabracadabraabracadabra", b"", b"q"]
     offsets = np.cumsum([0, *map(len, texts)])
-    index = RunLengthIndex.build(np.frombuffer(b"".join(texts), np.uint8), offsets, 10)
-    groups = index.matches()
+    index = RunLengthIndex.build(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    groups = index.matches(10)
     windows, at = {}, 0
     for text in texts:
         for s in range(len(text) - 9):
@@ -101,6 +105,31 @@ def test_index_walk_recovers_equal_windows():
     assert len(index.run_start) < index.size / 2
 
 
+def test_matching_statistics_are_the_bytes_shared_with_the_row_before():
+    texts = [b"abracadabra" * 5, b"xxabracadabraabracadabra", b"abracadabra", b"", b"abra"]
+    index = RunLengthIndex.build(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    suffixes = [t[i:] for t in texts for i in range(len(t) + 1)]
+    order = np.argsort(index.rows())
+    assert [suffixes[i] for i in order] == sorted(suffixes)
+    match = index.matching_statistics()
+    for before, own in zip(order, order[1:], strict=False):
+        assert max(match[own], 0) == len(os.path.commonprefix([suffixes[before], suffixes[own]]))
+
+
+def test_crowded_passage_spreads_over_tasks(spark):
+    """One passage in every document, with other words around it, is not gathered in one place."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(d, " ".join(f"a{d}x{i}" for i in range(40)) + f" {passage} " + " ".join(f"b{d}x{i}" for i in range(40))) for d in range(60)]
+    texts = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    shared = shared_stretches(texts, "word", 50, 8, False, 20).where("crowded and not copied").groupBy("doc_key")
+    wanted = shared.agg(F.collect_list(F.struct("anchor", "start", "n", "crowded")).alias("wanted"))
+    cut = texts.join(wanted, "doc_key").coalesce(1).mapInArrow(cutter(split, b" ".join, 50, False), SNIPPET)
+    sizes = [r["count"] for r in cut.groupBy("anchor").count().collect()]
+    assert len(sizes) > 60 and max(sizes) == 1
+    got = without_recurring_passages(spark.createDataFrame(rows, "doc_id long, text string"), crowd=20).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(d, 60 if d else 0) for d in range(60)]
+
+
 def test_more_different_words_than_letters(monkeypatch):
     """A shard with too many words for one automaton gives the same places as a search window by window."""
     rng = random.Random(3)
