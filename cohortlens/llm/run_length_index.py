@@ -72,9 +72,14 @@ class RunLengthIndex:
             order = np.argsort(keys, kind="stable")
             if depth >= longest:
                 break
-            ranks = dense_ranks(keys, order)
-            keys = ranks << np.uint64(32) | following(ranks, min(depth, len(text)))
-            depth *= 2
+            # As many ranks as fit one key stand for the text that follows.
+            ranks = keys = dense_ranks(keys, order)
+            bits, step = int(ranks[order[-1]]).bit_length(), depth
+            for _ in range(64 // bits - 1):
+                if step < longest:
+                    keys = keys << np.uint64(bits) | following(ranks, step)
+                    step += depth
+            depth = step
         last_byte = text[order - 1]
         # Texts begin in runs of their own, as what precedes them is no text.
         start = np.flatnonzero(np.concatenate([[True], (last_byte[1:] != last_byte[:-1]) | (last_byte[1:] == 0)]))
