@@ -1,10 +1,11 @@
 """Finding benchmark items in documents, also reworded ones, by latent semantic retrieval.
 
-Passages of documents and items become TF-IDF vectors over the items' word pairs
-and are projected on the singular directions of the items' passages, a group of
-passages at a time, so that a few directions span each group whole. Passages near
-an item are candidates. Each is then compared word by word: the longest common subsequence
-with the item, and whether the item's answer is there.
+Passages of documents and items become TF-IDF vectors over the items' word pairs.
+A randomised singular value decomposition over the passages of all documents gives
+the directions in which the corpus varies most; Spark adds up its products. Passages
+are projected on these and on what a group of item passages holds beyond them, so that
+no item is lost. Passages near an item are candidates. Each is then compared word by word:
+the longest common subsequence with the item, and whether the item's answer is there.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from cohortlens.llm.tables import corpus, keyed_texts, original_id
 
 PASSAGE_WORDS = 24
 STEP = 8
-#: Passages of items that share one set of directions; as many directions span them all.
+#: Passages of items that share one set of directions; as many, beside the corpus's, span them all.
 DIMENSIONS = 96
+#: Leading singular directions of the corpus, and further random ones that make them exact.
+LATENT = 24
+OVERSAMPLED = 8
 #: Least cosine of a candidate passage with a part of an item.
 NEAR = 0.3
 #: Share of the lightest item's squared TF-IDF weight that a candidate passage holds at least.
@@ -108,23 +112,87 @@ def counter(hashes: Any) -> Callable:
     return count
 
 
-def directions_of(segments: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms of some items' passages, each term's weighted part in their singular directions, and the projected passages.
+def multiplier(hashes: Any, weights: np.ndarray, basis: Any) -> Callable:
+    """The rows of A'(AQ) that each task's part of the corpus adds to, for the basis Q.
 
-    The directions span the passages, so a projection keeps its product with
-    each of them and no near passage is lost. A last row of zeros stands for
-    all other terms.
+    The rows of A are the documents' passages, side by side, as TF-IDF vectors of length one.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, q = Terms(hashes.value), basis.value
+        total, seen = np.zeros_like(q), np.zeros(len(q), bool)
+        for batch in batches:
+            for _, found, ends in texts_of(batch):
+                numbers = terms(pairs(found, ends))
+                known = np.flatnonzero(numbers < len(terms.hashes))
+                if not len(known):
+                    continue
+                term = numbers[known]
+                row = np.searchsorted(ends, known, "right") - 1
+                place = (known - ends[row]) // PASSAGE_WORDS
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(place) != 0)]))
+                passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(known))))
+                # A pair that a passage repeats adds up to one entry of its vector.
+                entry, where = np.unique(passage * len(q) + term, return_inverse=True)
+                value, passage, term = np.bincount(where, weights[term]), entry // len(q), entry % len(q)
+                value /= np.maximum(np.sqrt(np.bincount(passage, value**2)), 1e-9)[passage]
+                first = np.flatnonzero(np.diff(passage, prepend=-1))
+                projected = np.add.reduceat(value[:, None] * q[term], first)
+                order = np.argsort(term, kind="stable")
+                first = np.flatnonzero(np.diff(term[order], prepend=-1))
+                total[term[order][first]] += np.add.reduceat(value[order, None] * projected[passage[order]], first)
+                seen[term] = True
+        at = np.flatnonzero(seen)
+        part = pa.FixedSizeListArray.from_arrays(pa.array(total[at].ravel()), q.shape[1]).cast(pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(at), part], ["term", "part"])
+
+    return multiply
+
+
+def corpus_directions(texts: DataFrame, hashes: Any, weights: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of all documents' passages, by randomised decomposition.
+
+    Random directions are multiplied twice by the passages' matrix and its transpose. Each
+    product is summed by term on the executors; the driver only orthogonalises the
+    sums, one row for each of the items' word pairs.
+    """
+    size = min(LATENT + OVERSAMPLED, len(weights) - 1)
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(weights), size)))[0]
+    sums = [F.sum(F.col("part")[i]).alias(f"c{i}") for i in range(size)]
+    for _ in range(2):
+        shared = texts.sparkSession.sparkContext.broadcast(basis)
+        rows = texts.mapInArrow(multiplier(hashes, weights, shared), "term long, part array<double>").groupBy("term").agg(*sums).toArrow()
+        product = np.zeros_like(basis)
+        product[rows.column("term").to_numpy()] = np.column_stack([rows.column(f"c{i}").to_numpy() for i in range(size)])
+        left, strength, _ = np.linalg.svd(product, full_matrices=False)
+        basis = left
+    return basis[:, strength > 1e-9 * max(strength[0], 1e-9)][:, :LATENT]
+
+
+def directions_of(segments: np.ndarray, weights: np.ndarray, latent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some items' passages, each term's weighted part in the directions, and the projected passages.
+
+    The directions are those of ``latent``, the corpus's singular vectors, as far as they
+    concern these terms, and the singular directions of what the passages hold beyond
+    them. Together they span the passages, so a projection keeps its product with
+    each of them. A last row of zeros stands for all other terms.
     """
     terms, place = np.unique(segments, return_inverse=True)
     matrix = np.zeros((len(segments), len(terms)))
     np.add.at(matrix, (np.arange(len(segments))[:, None], place.reshape(segments.shape)), weights[segments])
     matrix /= np.maximum(np.sqrt((matrix**2).sum(axis=1, keepdims=True)), 1e-9)
-    _, strength, basis = np.linalg.svd(matrix, full_matrices=False)
-    basis = basis[strength > 1e-9 * max(strength[0], 1e-9)].T
+    basis = np.zeros((len(terms), 0)) if latent is None else independent(latent[terms].T)
+    basis = np.hstack([basis, independent(matrix - matrix @ basis @ basis.T)])
     directions = np.vstack([weights[terms][:, None] * basis, np.zeros(basis.shape[1])])
     return terms, directions.astype(np.float32), (matrix @ basis).astype(np.float32)
 
 
+def independent(rows: np.ndarray) -> np.ndarray:
+    """An orthonormal basis, as columns, of what the rows span."""
+    _, strength, basis = np.linalg.svd(rows, full_matrices=False)
+    return basis[strength > 1e-9].T
+
+
 def common_words(masks: dict[int, int], length: int, region: list[int]) -> int:
     """Length of the longest common subsequence; ``masks`` has a word's places in the item as bits."""
     full = (1 << length) - 1
@@ -246,7 +314,8 @@ def sought(texts: DataFrame, rows: list[Any]) -> DataFrame:
 
     owner, starts = passages(ends)
     segments = members(terms(joined), starts, ends[owner + 1], len(vocabulary))
-    groups = [directions_of(segments[at : at + DIMENSIONS], weights) for at in range(0, len(segments), DIMENSIONS)]
+    latent = corpus_directions(texts, hashes, weights)
+    groups = [directions_of(segments[at : at + DIMENSIONS], weights, latent) for at in range(0, len(segments), DIMENSIONS)]
     least = LEAST_WEIGHT * min((weights[s] ** 2).sum() for s in segments[np.concatenate([[True], owner[1:] != owner[:-1]])])
     index = spark.sparkContext.broadcast((groups, weights, owner, [i.tolist() for i in items], [a.tolist() for a in answers], least))
     found = texts.mapInArrow(finder(hashes, index), "doc_key long, item int, shared double, answered boolean")

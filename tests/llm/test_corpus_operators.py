@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.bag_minhash import linked_classes, near_duplicates
 from cohortlens.llm.histogram_shards import balanced_shards
 from cohortlens.llm.language_id import Model, document_languages, identified, trained
-from cohortlens.llm.latent_passages import directions_of, leaked_items
+from cohortlens.llm.latent_passages import PASSAGE_WORDS, Terms, corpus_directions, directions_of, leaked_items, pairs, word_hashes
 from cohortlens.llm.page_text import main_text, page_texts
 from cohortlens.llm.secret_forest import candidates, labelled_by_form, secrets, training_findings
 from cohortlens.llm.tables import corpus, keyed_texts
@@ -137,6 +137,44 @@ def test_directions_keep_every_product_with_an_item():
     assert np.allclose((projected**2).sum(axis=1), 1, atol=1e-4)
 
 
+def test_directions_follow_all_documents(spark):
+    """The randomised decomposition equals an exact one of every document's passages, and shapes the search."""
+    rng = random.Random(4)
+    common, lexicon = prose(rng, PASSAGE_WORDS), prose(rng, 40).split()
+    texts = [" ".join(rng.choices(lexicon, k=70)) for _ in range(60)] + [common] * 90 + [None, "", "a"]
+    hashes = [word_hashes(t or "") for t in texts]
+    joined = [pairs(h, np.array([0, len(h)])) for h in hashes if len(h)]
+    vocabulary = np.unique(np.concatenate(joined))
+    vocabulary = vocabulary[vocabulary != 0]
+    weights = np.append(np.random.default_rng(4).uniform(1, 3, len(vocabulary)), 0)
+    exact = []
+    for numbers in map(Terms(vocabulary), joined):
+        for at in range(0, len(numbers), PASSAGE_WORDS):
+            exact.append(np.bincount(numbers[at : at + PASSAGE_WORDS], minlength=len(weights)) * weights)
+    exact = np.array([v / np.linalg.norm(v) for v in exact if v.any()])
+    latent = corpus_directions(keyed_texts(docs(spark, texts)), spark.sparkContext.broadcast(vocabulary), weights)
+    assert np.allclose(latent.T @ latent, np.eye(latent.shape[1]), atol=1e-9)
+    leading = np.linalg.svd(exact, full_matrices=False)[2][0]
+    assert abs(latent[:, 0] @ leading) > 0.999
+    segments = Terms(vocabulary)(joined[0])[None, :PASSAGE_WORDS]
+    alone, both = directions_of(segments, weights), directions_of(segments, weights, latent)
+    assert alone[1].shape[1] == 1 < both[1].shape[1]
+    vector = lambda found: found[1][np.searchsorted(found[0], segments[0])].sum(axis=0)
+    assert np.allclose(alone[2] @ vector(alone), both[2] @ vector(both), atol=1e-3)
+
+
+def test_reworded_items_stay_found_among_many(spark):
+    """Items with every sixth word replaced, in texts that share their words."""
+    rng = random.Random(12)
+    lexicon = prose(rng, 400).split()
+    draw = lambda n: rng.choices(lexicon, k=n)
+    items = [draw(rng.randint(24, 60)) for _ in range(150)]
+    reworded = [[rng.choice(lexicon) if i % 6 == 3 else w for i, w in enumerate(item)] for item in items]
+    texts = [" ".join(draw(30 + i % 8) + item + draw(40)) for i, item in enumerate(reworded)]
+    found = leaked_items(docs(spark, texts), spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in found.collect()}
+
+
 def test_secrets_and_harmless_look_alikes(spark):
     rng = random.Random(3)
     code = lambda k, letters="0123456789abcdef": "".join(rng.choices(letters, k=k))
