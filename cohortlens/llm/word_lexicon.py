@@ -232,8 +232,8 @@ def frequent_words(docs: DataFrame, limit: int) -> list[str]:
     return [] if least is None else [r.word for r in counts.where(F.col("group") >= least).select("word").collect()]
 
 
-def coder(definition: Any, lexicon: Any) -> Callable:
-    """Adds to each batch of texts the ids as text, their number and the decoded text."""
+def coder(definition: Any, lexicon: Any, keep_ids: bool) -> Callable:
+    """Adds to each batch of texts the number of ids, digests of the ids and the decoded text and, if asked, the ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, automaton = WordBPE(definition.value), mapped(lexicon.value)
@@ -242,7 +242,7 @@ def coder(definition: Any, lexicon: Any) -> Callable:
         held = 0
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
-            out = []
+            out, tokens = [], []
             for lo in range(0, len(batch), 256):
                 parts = [bpe.parts(t or "") for t in batch.column("text").slice(lo, 256).to_pylist()]
                 if held > REMEMBERED_BYTES:
@@ -258,22 +258,29 @@ def coder(definition: Any, lexicon: Any) -> Callable:
                 for own in parts:
                     ids_text = " ".join([ids_of[w] for w in own])
                     out.append((ids_text.count(" ") + 1 if own else 0, digest(ids_text), digest(" ".join([text_of[w] for w in own]))))
+                    if keep_ids:
+                        tokens.append(np.array(ids_text.split(), np.int32))
             n, ids, decoded = zip(*out, strict=True) if out else ((),) * 3
+            ends = np.cumsum([0, *n], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                [*batch.schema.names[:-1], "n_tokens", "ids_sha256", "decoded_sha256"],
+                [
+                    *(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string()),
+                    *([pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))] if keep_ids else []),
+                ],
+                [*batch.schema.names[:-1], "n_tokens", "ids_sha256", "decoded_sha256", *(["token_ids"] if keep_ids else [])],
             )
 
     return encode
 
 
-def encoded(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+def encoded(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS, keep_ids: bool = False) -> DataFrame:
     """Encode every whole text, decode the ids again, and return digests of both.
 
     docs has doc_id and text; other columns are ignored. ``vocabulary`` is the
     path of a word-level BPE definition on the driver. Returns doc_id, n_tokens,
-    ids_sha256 (of the decimal ids joined by one space) and decoded_sha256. A
-    null or empty text has no tokens. Repeated rows and null ids are kept.
+    ids_sha256 (of the decimal ids joined by one space) and decoded_sha256 and, with
+    ``keep_ids``, token_ids: the ids themselves, in order. A null or empty text has no
+    tokens. Repeated rows and null ids are kept.
     """
     spark = docs.sparkSession
     with open(vocabulary, encoding="utf-8") as file:
@@ -281,7 +288,8 @@ def encoded(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS
     bpe = WordBPE(definition)
     lexicon = compiled({w: bpe.merge(w) for w in frequent_words(docs, lexicon_words)})
     shared = spark.sparkContext.broadcast(definition), spark.sparkContext.broadcast(lexicon)
-    return docs.select("doc_id", "text").mapInArrow(coder(*shared), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    columns = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    return docs.select("doc_id", "text").mapInArrow(coder(*shared, keep_ids), columns)
 
 
 def corpus_token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From raw documents to a clean, tokenised corpus.
 
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps, with
-the columns of the documents table; the last returns token digests. Between
+the columns of the documents table; the last returns their token ids. Between
 stages the documents are written as Parquet and read again, so a failed stage
 resumes from the one before. Every row is judged by itself, also where ids are
 null or repeated, and an empty table stays empty through all stages.
@@ -71,8 +71,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the remaining texts: token counts and digests by document."""
-    return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Encode the remaining texts: the token ids of each document, with their number and digests."""
+    return encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), keep_ids=True)
 
 
 STAGES = [

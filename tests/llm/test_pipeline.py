@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlens.llm.tables import corpus, written
+from cohortlens.llm.word_lexicon import VOCABULARY
 
 
 def test_stages_keep_clean_documents_and_their_columns(spark, data_dir):
@@ -65,6 +69,13 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_themselves(spark, benchmar
     assert sorted((str(r.doc_id), r.n_tokens > 0) for r in encoded) == [("5", True), ("5", True), ("None", False), ("None", True)]
 
 
+def test_the_corpus_comes_out_as_token_ids(spark, benchmark):
+    texts = ["the keeper walked to the harbour", None, "", "Naïve 42nd boats"]
+    rows = through(spark, "tokens", [*enumerate(texts)], benchmark[0])
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    assert {r.doc_id: r.token_ids for r in rows} == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_an_empty_table_stays_empty(spark, benchmark):
     for stage, _ in corpus_pipeline.STAGES:
         assert through(spark, stage, [], benchmark[0]) == []
