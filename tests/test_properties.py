@@ -232,3 +232,20 @@ def test_a_hot_submission_and_a_hot_task_keep_results_whole(spark):
     assert stuck == {(f"U{2 + k}", "TH") for k in range(50)}
     scores = {r.task_id: r.complexity for r in difficulty.task_complexity(att).collect()}
     assert scores == {"TH": (1 + 50 * 10) / 51, "TX": 1.0}
+
+
+def test_a_larger_table_is_dealt_to_more_tasks(spark, monkeypatch):
+    from cohortlens.operators import clean
+    from cohortlens.sources.schemas import ATTEMPTS
+
+    monkeypatch.setattr(clean, "ROWS_PER_PARTITION", 100)
+    # A made-up feed.
+    rows = spark.createDataFrame([(i, "U1", "T1", 1, "fail", T0, T0) for i in range(1950)], ATTEMPTS)
+    earlier = spark.conf.get(clean.INITIAL_PARTITIONS, None)
+    try:
+        assert latest_submissions(rows).count() == 1950
+        assert spark.conf.get(clean.INITIAL_PARTITIONS) == "20"
+        assert latest_submissions(rows.limit(10)).count() == 10
+        assert spark.conf.get(clean.INITIAL_PARTITIONS) == "20"
+    finally:
+        spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
