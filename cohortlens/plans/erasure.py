@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.clean import broadcast_if_small, known_ids
+from cohortlens.operators.clean import broadcast_if_small, known_ids, spread
 from cohortlens.sources.tables import fresh_output_dir, table_path
 
 ANONYMISED = ("attempts", "courses", "progress_deltas", "mentor_contacts", "test_results", "staff_contacts")
@@ -55,7 +55,7 @@ def deleted_account_erasure(spark: SparkSession, root: str, out: str | None = No
     writes query plans, which hold the key, to its event logs: guard or drop them.
     """
     target = (out or fresh_output_dir(spark, "deleted_account_erasure")).rstrip("/")
-    tables = {name: spark.read.parquet(table_path(root, name)) for name in (*ANONYMISED, *WITHOUT_DELETED)}
+    tables = {name: spread(spark.read.parquet(table_path(root, name))) for name in (*ANONYMISED, *WITHOUT_DELETED)}
     students = spark.read.parquet(table_path(root, "students"))
     # Held in memory only: a written list would tie every surrogate to its account.
     accounts = deleted_accounts(students, tables, key or secrets.token_hex(32)).persist()
