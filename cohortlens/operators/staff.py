@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import TERM_WEEKS, full_name, term_week
 from cohortlens.operators.attention import still_unsolved_attempts
-from cohortlens.operators.clean import LATEST_ATTEMPTS_CTE, broadcast_if_small
+from cohortlens.operators.clean import LATEST_ATTEMPTS_CTE, broadcast_if_small, spread
 from cohortlens.operators.progress import COURSE, ENROLMENT
 
 MENTOR = "mentor"
@@ -20,7 +20,7 @@ MENTOR = "mentor"
 
 def best_known_mentors(staff: DataFrame, staff_contacts: DataFrame) -> DataFrame:
     """Per student and course, the present mentor with the most meetings; then the latest, then the smallest id."""
-    meetings = staff_contacts.where(F.col("role") == MENTOR).select("contact_id", "staff_id", *ENROLMENT, "held_at").dropDuplicates(["contact_id"])
+    meetings = spread(staff_contacts).where(F.col("role") == MENTOR).select("contact_id", "staff_id", *ENROLMENT, "held_at").dropDuplicates(["contact_id"])
     per_mentor = meetings.groupBy(*ENROLMENT, "staff_id").agg(F.count("*").alias("meetings"), F.max("held_at").alias("latest"))
     people = broadcast_if_small(staff.select("staff_id", full_name().alias("mentor_name"), F.col("email").alias("mentor_email")))
     rank = F.struct("meetings", "latest", (-F.col("staff_id")).alias("smallest"))
@@ -45,7 +45,7 @@ def mentor_call_list(students: DataFrame, tasks: DataFrame, attempts: DataFrame,
 def reviewer_directory(staff: DataFrame, course_staff: DataFrame, staff_contacts: DataFrame) -> DataFrame:
     """The mentors and reviewers of each course with their contacts and ratings, one row per person, course and role."""
     post = ["staff_id", *COURSE, "role"]
-    contacts = staff_contacts.dropDuplicates(["contact_id"]).groupBy(*post, "user_id").agg(
+    contacts = spread(staff_contacts).dropDuplicates(["contact_id"]).groupBy(*post, "user_id").agg(
         F.count("*").alias("n"), F.sum("work_rating").alias("ratings"), F.count("work_rating").alias("rated")
     )
     totals = contacts.groupBy(*post).agg(
@@ -60,7 +60,7 @@ def reviewer_directory(staff: DataFrame, course_staff: DataFrame, staff_contacts
 
 def mentor_weekly_load(staff: DataFrame, course_staff: DataFrame, staff_contacts: DataFrame) -> DataFrame:
     """Meetings and students per mentor and term week, weeks without any included."""
-    meetings = staff_contacts.where(F.col("role") == MENTOR).dropDuplicates(["contact_id"])
+    meetings = spread(staff_contacts).where(F.col("role") == MENTOR).dropDuplicates(["contact_id"])
     per_student = meetings.groupBy("staff_id", term_week("held_at").alias("week"), "user_id").agg(F.count("*").alias("n"))
     load = per_student.groupBy("staff_id", "week").agg(F.sum("n").alias("meetings"), F.count("*").alias("students"))
     mentors = staff.join(course_staff.where(F.col("role") == MENTOR), "staff_id", "left_semi").select("staff_id", full_name().alias("mentor_name"))
