@@ -249,3 +249,20 @@ def test_a_larger_table_is_dealt_to_more_tasks(spark, monkeypatch):
         assert spark.conf.get(clean.INITIAL_PARTITIONS) == "20"
     finally:
         spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
+
+
+def test_tasks_of_a_large_table_get_bounded_sizes(spark):
+    from cohortlens.operators import clean
+    from cohortlens.sources.schemas import ATTEMPTS
+
+    read, shuffled = clean.TASK_SIZES
+    earlier = {key: spark.conf.get(key, None) for key in clean.TASK_SIZES}
+    try:
+        spark.conf.set(read, "7m")
+        spark.conf.unset(shuffled)
+        latest_submissions(spark.createDataFrame([], ATTEMPTS))
+        assert spark.conf.get(read) == "7m"
+        assert spark.conf.get(shuffled) == clean.TASK_SIZES[shuffled]
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
