@@ -266,3 +266,19 @@ def test_tasks_of_a_large_table_get_bounded_sizes(spark):
     finally:
         for key, value in earlier.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_times_are_computed_once_for_all_their_statistics(spark):
+    from datetime import timedelta
+
+    from cohortlens.sources.schemas import ATTEMPTS
+
+    # A made-up feed: waits of 10 and 30 seconds, then a missing number.
+    at = {1: 0, 2: 10, 3: 40, 5: 90}
+    rows = [(n, "U1", "T1", n, "success" if n == 5 else "fail", T0 + timedelta(seconds=s), T0) for n, s in at.items()]
+    attempts = spark.createDataFrame(rows, ATTEMPTS)
+    gaps, solved = difficulty.attempt_interval_profile(attempts), difficulty.time_to_solve(attempts)
+    assert [tuple(r) for r in gaps.collect()] == [("T1", 2, 20.0, 10.0, 30.0)]
+    assert [tuple(r) for r in solved.collect()] == [("T1", 1, 90.0, 90.0)]
+    for result in (gaps, solved):
+        assert "submitted_at" not in result._jdf.queryExecution().toString()
