@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from builders import T0, attempts
 
-from cohortlens.operators import difficulty, prepare, probability, progress, quality
+from cohortlens.operators import attention, difficulty, prepare, probability, progress, quality
 from cohortlens.operators.clean import latest_submissions
 from cohortlens.plans import reports as jobs
 from cohortlens.sources.tables import load_table
@@ -282,3 +282,17 @@ def test_times_are_computed_once_for_all_their_statistics(spark):
     assert [tuple(r) for r in solved.collect()] == [("T1", 1, 90.0, 90.0)]
     for result in (gaps, solved):
         assert "submitted_at" not in result._jdf.queryExecution().toString()
+
+
+def test_mentor_gaps_join_one_row_per_enrolment(spark):
+    # Made-up enrolments: A met in weeks 2 and 7, B never, C reports only after the term.
+    courses = spark.createDataFrame([(u, "M", "C") for u in "ABC"], "user_id string, module_name string, course_name string")
+    weeks = [("A", "Week 1"), ("B", "Week 10"), ("C", "Week 15"), ("D", "Week 1")]
+    progress = spark.createDataFrame([(u, "M", "C", w, 0.1) for u, w in weeks],
+                                     "user_id string, module_name string, course_name string, timestamp string, progress_delta double")
+    met = [("A", "Week 2", 1), ("A", "Week 7", 2), ("A", "Week 7", 2), ("A", "Week 9", 0), ("B", "Week 11", 0)]
+    contacts = spark.createDataFrame([(u, "M", "C", w, n) for u, w, n in met],
+                                     "user_id string, module_name string, course_name string, timestamp string, communication_freq bigint")
+    gaps = attention.mentor_contact_gaps(courses, progress, contacts)
+    assert {(r.user_id, r.first_week, r.longest_silence) for r in gaps.collect()} == {("A", 1, 5), ("B", 10, 3)}
+    assert gaps._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
