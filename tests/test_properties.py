@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 from builders import T0, attempts
+from pyspark.sql import functions as F
 
 from cohortlens.operators import attention, difficulty, prepare, probability, progress, quality
 from cohortlens.operators.clean import latest_submissions
@@ -251,6 +252,25 @@ def test_a_larger_table_is_dealt_to_more_tasks(spark, monkeypatch):
         spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
 
 
+@pytest.mark.parametrize("of_pairs", ["_stuck_pairs"])
+def test_pairs_of_a_large_table_stay_in_many_tasks(spark, monkeypatch, of_pairs):
+    from cohortlens.operators import attention, clean
+    from cohortlens.sources.schemas import ATTEMPTS
+    from builders import students
+
+    monkeypatch.setattr(clean, "ROWS_PER_PARTITION", 100)
+    # A made-up feed: every student fails four times at one task.
+    rows = spark.createDataFrame([(i, f"U{i // 4}", "T1", 1 + i % 4, "fail", T0, T0) for i in range(2000)], ATTEMPTS)
+    earlier = spark.conf.get(clean.INITIAL_PARTITIONS, None)
+    try:
+        people = students(spark, [(f"U{i}", "F", str(i)) for i in range(500)])
+        stuck = getattr(attention, of_pairs)(people, latest_submissions(rows))
+        sizes = [r["count"] for r in stuck.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 500 and max(sizes) < 100
+    finally:
+        spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
+
+
 def test_tasks_of_a_large_table_get_bounded_sizes(spark):
     from cohortlens.operators import clean
     from cohortlens.sources.schemas import ATTEMPTS
