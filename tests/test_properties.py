@@ -252,7 +252,7 @@ def test_a_larger_table_is_dealt_to_more_tasks(spark, monkeypatch):
         spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
 
 
-@pytest.mark.parametrize("of_pairs", ["_stuck_pairs"])
+@pytest.mark.parametrize("of_pairs", ["_stuck_pairs", "stuck_attempts"])
 def test_pairs_of_a_large_table_stay_in_many_tasks(spark, monkeypatch, of_pairs):
     from cohortlens.operators import attention, clean
     from cohortlens.sources.schemas import ATTEMPTS
