@@ -12,22 +12,23 @@ a ``part`` column, ``clean`` or ``quarantine``. Keeping the quarantined winners
 lets a later, re-judged row of the same submission replace them.
 
 A merge writes only the winners among its new rows, as a part added to the
-table; readers resolve the parts. After ``PARTS_BEFORE_COMPACTION`` parts the
-resolved table is written whole, so that reading stays cheap.
+table; readers resolve the parts. When more than ``PARTS_BEFORE_COMPACTION`` have
+gathered, the small ones are merged into one, so that reading stays cheap. The large
+ones are written again only when they are as many as the small ones.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import clean_status, is_valid_status
 from cohortlens.operators.clean import broadcast_if_small
 from cohortlens.sources.schemas import ATTEMPTS
-from cohortlens.sources.versioned import PARTS_BEFORE_COMPACTION, commit, crowded, read_parts, remove_replaced, visible
+from cohortlens.sources.versioned import PARTS_BEFORE_COMPACTION, commit, read_parts, remove_replaced, visible
 
 ATTEMPT_COLUMNS = [f.name for f in ATTEMPTS.fields]
 STATE_SCHEMA = T.StructType(
@@ -113,19 +114,21 @@ def changed_state(spark: SparkSession, table: str, batch: DataFrame, keys: list[
 
 
 def add_attempts(table: str, rows: DataFrame, writer: str | None = None, batch: int | None = None) -> None:
-    """Add the winners among ``rows`` to the table, and write it whole when many parts have gathered."""
+    """Add the winners among ``rows`` to the table, and merge parts when many have gathered."""
     commit(resolve_submissions(rows), table, whole=False, writer=writer, batch=batch, partition_by=("part",))
-    if crowded(rows.sparkSession, table, PARTS_BEFORE_COMPACTION):
-        compact_attempts(rows.sparkSession, table)
+    parts = visible(rows.sparkSession, table)
+    if len(parts) > 1 + PARTS_BEFORE_COMPACTION:
+        small = [r for r in parts if not r.whole]
+        compact_attempts(rows.sparkSession, table, small if 2 * len(small) > len(parts) else parts)
 
 
-def compact_attempts(spark: SparkSession, table: str) -> None:
-    """Write the resolved table as one commit that replaces the parts it was read from.
+def compact_attempts(spark: SparkSession, table: str, parts: list[Row] | None = None) -> None:
+    """Write the resolved rows of ``parts``, by default all, as one commit that replaces them.
 
     Readers see the same rows. Parts that others add meanwhile are not replaced, and a
     job that fails leaves the table as it was.
     """
-    parts = visible(spark, table)
+    parts = visible(spark, table) if parts is None else parts
     if len(parts) > 1:
         frames = [(r.version, spark.read.schema(STATE_SCHEMA).parquet(f"{table.rstrip('/')}/{r.folder}")) for r in parts]
         commit(_judged(_winners(_aged(frames))), table, partition_by=("part",), replaces=parts)

@@ -28,7 +28,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("writer", T.StringType(), True),
     T.StructField("batch", T.LongType(), True),
 ])
-#: Parts that a table may gather before it is written whole again.
+#: Parts that a table may gather before they are merged.
 PARTS_BEFORE_COMPACTION = 16
 #: Data folders written by this process, which alone it may remove.
 _written: set[str] = set()
@@ -101,8 +101,8 @@ def read_newest(spark: SparkSession, root: str, schema: T.StructType, keys: list
     return newest.select(*[c if c in keys else F.col(f"newest.{c}").alias(c) for c in schema.names])
 
 
-def crowded(spark: SparkSession, root: str, parts: int | None = None) -> bool:
-    return len(visible(spark, root)) > 1 + (PARTS_BEFORE_COMPACTION if parts is None else parts)
+def crowded(spark: SparkSession, root: str) -> bool:
+    return len(visible(spark, root)) > 1 + PARTS_BEFORE_COMPACTION
 
 
 def remove_replaced(spark: SparkSession, root: str) -> list[str]:

@@ -65,6 +65,23 @@ def test_merges_add_small_parts_and_keep_the_latest_row(spark, tmp_path, monkeyp
     assert ingest.quarantined_attempts(state).count() == 0 and ingest.clean_attempts(state).count() == 2
 
 
+def test_merging_small_parts_leaves_large_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "PARTS_BEFORE_COMPACTION", 3)
+    table = str(tmp_path / "table")
+    (tmp_path / "raw").mkdir()
+    attempts(spark, (1, "fail", 2), (2, "fail", 0)).write.mode("append").parquet(str(tmp_path / "raw"))
+    ingest.ingest_attempts(spark, str(tmp_path / "raw"), table)
+    for row in [(3, "fail", 0), (1, "success", 2), (2, "success", 1), (3, "error", 1)]:
+        ingest.add_attempts(table, attempts(spark, row))
+    first, *added, merged = history(spark, table)
+    assert sorted(merged.replaces) == sorted(r.folder for r in added) and len(added) == 4
+    assert held(ingest.read_clean_attempts(spark, table)) == {1: "fail", 2: "success", 3: "error"}
+    for i in range(4, 10):
+        ingest.add_attempts(table, attempts(spark, (i, "fail", 0)))
+    assert any(first.folder in r.replaces for r in history(spark, table))
+    assert held(ingest.read_clean_attempts(spark, table)) == {1: "fail", 2: "success", 3: "error"} | dict.fromkeys(range(4, 10), "fail")
+
+
 def test_quarantined_rows_name_their_reason(spark):
     rows = attempts(spark, (1, None, 0), (2, "solved", 0), (3, "fail", 0))
     got = {r.submission_id: r.reason for r in ingest.resolve_submissions(rows).collect()}
