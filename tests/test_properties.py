@@ -271,6 +271,28 @@ def test_pairs_of_a_large_table_stay_in_many_tasks(spark, monkeypatch, of_pairs)
         spark.conf.unset(clean.INITIAL_PARTITIONS) if earlier is None else spark.conf.set(clean.INITIAL_PARTITIONS, earlier)
 
 
+@pytest.mark.parametrize("of_pairs", ["_stuck_pairs"])
+def test_pairs_stay_in_many_tasks_where_students_are_too_many_to_broadcast(spark, monkeypatch, of_pairs):
+    from cohortlens.operators import attention, clean
+    from cohortlens.sources.schemas import ATTEMPTS
+    from builders import students
+
+    monkeypatch.setattr(clean, "ROWS_PER_PARTITION", 100)
+    # A made-up feed: every student fails four times at one task.
+    rows = spark.createDataFrame([(i, f"U{i // 4}", "T1", 1 + i % 4, "fail", T0, T0) for i in range(2000)], ATTEMPTS)
+    keys = (clean.INITIAL_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold")
+    earlier = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        people = students(spark, [(f"U{i}", "F", str(i)) for i in range(500)])
+        stuck = getattr(attention, of_pairs)(people, latest_submissions(rows))
+        sizes = [r["count"] for r in stuck.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 500 and max(sizes) < 100
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_tasks_of_a_large_table_get_bounded_sizes(spark):
     from cohortlens.operators import clean
     from cohortlens.sources.schemas import ATTEMPTS
